@@ -20,6 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from permitflow.constants import LCC_PARAMS, SQFT_PER_ACRE
+from permitflow.functions._bind import let
 
 
 def _col(c: str | Column) -> Column:
@@ -48,20 +49,19 @@ def ring_area2(ring: Column) -> Column:
     Coordinates are shifted by the first vertex first: state-plane values are
     near 10^6 feet, and the shift keeps the products small and exact enough.
     """
-    x0 = F.get(ring, 0)["x"]
-    y0 = F.get(ring, 0)["y"]
-    return F.aggregate(
-        ring_edges(ring), F.lit(0.0),
-        lambda acc, e: acc + ((e["a"]["x"] - x0) * (e["b"]["y"] - y0) - (e["b"]["x"] - x0) * (e["a"]["y"] - y0)),
-    )
+    def shoelace(origin):
+        x0, y0 = origin["x"], origin["y"]
+        return F.aggregate(
+            ring_edges(ring), F.lit(0.0),
+            lambda acc, e: acc + ((e["a"]["x"] - x0) * (e["b"]["y"] - y0) - (e["b"]["x"] - x0) * (e["a"]["y"] - y0)),
+        )
+    return F.when(F.size(ring) > 0, let(F.get(ring, 0), shoelace)).otherwise(F.lit(0.0))
 
 
 def part_area(part: Column) -> Column:
     """Area of one part: its exterior ring less its holes."""
-    holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
-    ext = F.abs(ring_area2(F.get(part, 0))) / 2.0
-    hole_sum = F.aggregate(holes, F.lit(0.0), lambda acc, r: acc + F.abs(ring_area2(r)) / 2.0)
-    return F.when(F.size(part) > 0, ext - hole_sum).otherwise(F.lit(0.0))
+    areas = F.transform(part, lambda r, i: F.when(i == 0, F.abs(ring_area2(r))).otherwise(-F.abs(ring_area2(r))))
+    return F.aggregate(areas, F.lit(0.0), lambda acc, a: acc + a) / 2.0
 
 
 def polygon_area(geometry: str | Column) -> Column:
@@ -81,13 +81,14 @@ def vertices(geometry: str | Column) -> Column:
 
 def bbox(geometry: str | Column) -> Column:
     """Bounding box ``struct<minx, miny, maxx, maxy>`` of a polygon."""
-    v = vertices(geometry)
-    xs = F.transform(v, lambda p: p["x"])
-    ys = F.transform(v, lambda p: p["y"])
-    return F.struct(
-        F.array_min(xs).alias("minx"), F.array_min(ys).alias("miny"),
-        F.array_max(xs).alias("maxx"), F.array_max(ys).alias("maxy"),
-    )
+    def box(v):
+        xs = F.transform(v, lambda p: p["x"])
+        ys = F.transform(v, lambda p: p["y"])
+        return F.struct(
+            F.array_min(xs).alias("minx"), F.array_min(ys).alias("miny"),
+            F.array_max(xs).alias("maxx"), F.array_max(ys).alias("maxy"),
+        )
+    return let(vertices(geometry), box)
 
 
 def _on_segment(px: Column, py: Column, e: Column) -> Column:
@@ -140,30 +141,41 @@ def _part_interior_candidate(part: Column, idx: Column) -> Column:
     it passes through no vertex. Its crossings with the ring edges are sorted
     and paired; the widest pair wins, the leftmost on ties.
     """
+    def from_heights(ys):
+        mid = (F.array_min(ys) + F.array_max(ys)) / 2.0
+        return let(F.struct(F.array_min(F.filter(ys, lambda y: y > mid)).alias("above"),
+                            F.array_max(F.filter(ys, lambda y: y <= mid)).alias("below")),
+                   from_bounds)
+
+    def from_bounds(v):
+        line = (v["above"] + v["below"]) / 2.0
+        return F.when(v["above"].isNotNull() & v["below"].isNotNull(), let(line, from_line))
+
+    def from_line(line):
+        edges = F.flatten(F.transform(part, ring_edges))
+        crossing = F.filter(edges, lambda e: (e["a"]["y"] > line) != (e["b"]["y"] > line))
+        xs = F.array_sort(F.transform(
+            crossing,
+            lambda e: e["a"]["x"] + (line - e["a"]["y"]) * (e["b"]["x"] - e["a"]["x"]) / (e["b"]["y"] - e["a"]["y"]),
+        ))
+        return let(xs, lambda xs_: from_crossings(xs_, line))
+
+    def from_crossings(xs, line):
+        n_pairs = (F.size(xs) / 2).cast("int")
+        spans = F.transform(
+            F.sequence(F.lit(0), F.greatest(n_pairs - 1, F.lit(0))),
+            lambda k: F.struct(
+                (F.get(xs, 2 * k + 1) - F.get(xs, 2 * k)).alias("width"),
+                (-F.get(xs, 2 * k)).alias("neg_left"),
+                (-idx).alias("neg_part"),
+                ((F.get(xs, 2 * k) + F.get(xs, 2 * k + 1)) / 2.0).alias("x"),
+                line.alias("y"),
+            ),
+        )
+        return F.when(n_pairs > 0, F.array_max(spans))
+
     ys = F.transform(F.flatten(part), lambda p: p["y"])
-    mid = (F.array_min(ys) + F.array_max(ys)) / 2.0
-    above = F.array_min(F.filter(ys, lambda y: y > mid))
-    below = F.array_max(F.filter(ys, lambda y: y <= mid))
-    line = (above + below) / 2.0
-    edges = F.flatten(F.transform(part, ring_edges))
-    crossing = F.filter(edges, lambda e: (e["a"]["y"] > line) != (e["b"]["y"] > line))
-    xs = F.array_sort(F.transform(
-        crossing,
-        lambda e: e["a"]["x"] + (line - e["a"]["y"]) * (e["b"]["x"] - e["a"]["x"]) / (e["b"]["y"] - e["a"]["y"]),
-    ))
-    n_pairs = (F.size(xs) / 2).cast("int")
-    spans = F.transform(
-        F.sequence(F.lit(0), F.greatest(n_pairs - 1, F.lit(0))),
-        lambda k: F.struct(
-            (F.get(xs, 2 * k + 1) - F.get(xs, 2 * k)).alias("width"),
-            (-F.get(xs, 2 * k)).alias("neg_left"),
-            (-idx).alias("neg_part"),
-            ((F.get(xs, 2 * k) + F.get(xs, 2 * k + 1)) / 2.0).alias("x"),
-            line.alias("y"),
-        ),
-    )
-    usable = (part_area(part) > 0) & above.isNotNull() & below.isNotNull() & (n_pairs > 0)
-    return F.when(usable, F.array_max(spans))
+    return F.when(part_area(part) > 0, let(ys, from_heights))
 
 
 def interior_point(geometry: str | Column) -> Column:
@@ -176,8 +188,11 @@ def interior_point(geometry: str | Column) -> Column:
     g = _col(geometry)
     candidates = F.filter(F.transform(g, lambda part, i: _part_interior_candidate(part, i)),
                           lambda c: c.isNotNull())
-    best = F.array_max(candidates)
-    return F.when(F.size(candidates) > 0, F.struct(best["x"].alias("x"), best["y"].alias("y")))
+
+    def pick(cands):
+        best = F.array_max(cands)
+        return F.when(F.size(cands) > 0, F.struct(best["x"].alias("x"), best["y"].alias("y")))
+    return let(candidates, pick)
 
 
 def _segments_intersect(e: Column, f: Column) -> Column:
@@ -245,9 +260,12 @@ def project_lcc(lon: Column, lat: Column, params: dict | None = None) -> Column:
     t = F.tan(F.lit(math.pi / 4) - phi / 2) / F.pow((F.lit(1.0) - esin) / (F.lit(1.0) + esin), F.lit(c["e"] / 2))
     rho = F.lit(c["a"] * c["F"]) * F.pow(t, F.lit(c["n"]))
     theta = F.lit(c["n"]) * (F.radians(lon) - F.lit(c["lon0"]))
-    x = F.lit(c["fe"]) + rho * F.sin(theta) / F.lit(c["ft"])
-    y = F.lit(c["fn"]) + (F.lit(c["rho0"]) - rho * F.cos(theta)) / F.lit(c["ft"])
-    return F.struct(x.alias("x"), y.alias("y"))
+
+    def place(v):
+        x = F.lit(c["fe"]) + v["rho"] * F.sin(v["theta"]) / F.lit(c["ft"])
+        y = F.lit(c["fn"]) + (F.lit(c["rho0"]) - v["rho"] * F.cos(v["theta"])) / F.lit(c["ft"])
+        return F.struct(x.alias("x"), y.alias("y"))
+    return let(F.struct(rho.alias("rho"), theta.alias("theta")), place)
 
 
 def project_polygon(geometry: str | Column, params: dict | None = None) -> Column:
