@@ -67,27 +67,37 @@ def street_lookup(addrs: DataFrame) -> DataFrame:
     return _min_point(pts, ["_n4", "_s4"], "_p4")
 
 
-def locate(permits: DataFrame, parcels: DataFrame, addrs: DataFrame, tiers=ALL_TIERS) -> DataFrame:
+def build_lookups(parcels: DataFrame, addrs: DataFrame) -> dict[str, DataFrame]:
+    """The four tier lookups, one point per key. Build once and reuse them
+    when the same layers locate many batches of permits."""
+    return {TIER_PARCEL: parcel_lookup(parcels), TIER_ADDRESS: address_lookup(addrs),
+            TIER_ADDRESS_PARCEL: address_parcel_lookup(addrs), TIER_STREET: street_lookup(addrs)}
+
+
+def locate(permits: DataFrame, parcels: DataFrame | None = None, addrs: DataFrame | None = None,
+           tiers=ALL_TIERS, lookups: dict[str, DataFrame] | None = None) -> DataFrame:
     """Add ``notes`` (the tier that placed the row), ``x`` and ``y``.
 
-    Every input row is returned once; unlocated rows have nulls.
+    Every input row is returned once; unlocated rows have nulls. Pass either
+    the layers or lookups from ``build_lookups``.
     """
+    lk = lookups or build_lookups(parcels, addrs)
     df = permits
     g, a = F.col("geocode"), F.col("address")
     pick = []
     if TIER_PARCEL in tiers:
-        df = df.join(parcel_lookup(parcels), _usable(g) & (g == F.col("_k1")), "left").drop("_k1")
+        df = df.join(lk[TIER_PARCEL], _usable(g) & (g == F.col("_k1")), "left").drop("_k1")
         pick.append(("_p1", TIER_PARCEL))
     if TIER_ADDRESS in tiers:
-        df = df.join(address_lookup(addrs), _usable(a) & (a == F.col("_k2")), "left").drop("_k2")
+        df = df.join(lk[TIER_ADDRESS], _usable(a) & (a == F.col("_k2")), "left").drop("_k2")
         pick.append(("_p2", TIER_ADDRESS))
     if TIER_ADDRESS_PARCEL in tiers:
-        df = df.join(address_parcel_lookup(addrs), _usable(g) & (g == F.col("_k3")), "left").drop("_k3")
+        df = df.join(lk[TIER_ADDRESS_PARCEL], _usable(g) & (g == F.col("_k3")), "left").drop("_k3")
         pick.append(("_p3", TIER_ADDRESS_PARCEL))
     if TIER_STREET in tiers:
         key = street_key("address")
         df = (df.withColumn("_sk", key)
-              .join(street_lookup(addrs),
+              .join(lk[TIER_STREET],
                     (F.col("_sk.number") == F.col("_n4")) & (F.col("_sk.street") == F.col("_s4")), "left")
               .drop("_sk", "_n4", "_s4"))
         pick.append(("_p4", TIER_STREET))
