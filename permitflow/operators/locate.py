@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from permitflow.constants import TIER_ADDRESS, TIER_ADDRESS_PARCEL, TIER_PARCEL, TIER_STREET
 from permitflow.functions.address import street_key
 from permitflow.operators.layers import parcel_interior_points
+from permitflow.session import materialize as checkpointed
 
 ALL_TIERS = (TIER_PARCEL, TIER_ADDRESS, TIER_ADDRESS_PARCEL, TIER_STREET)
 THREE_TIERS = (TIER_PARCEL, TIER_ADDRESS, TIER_ADDRESS_PARCEL)
@@ -75,11 +76,13 @@ def build_lookups(parcels: DataFrame, addrs: DataFrame) -> dict[str, DataFrame]:
 
 
 def locate(permits: DataFrame, parcels: DataFrame | None = None, addrs: DataFrame | None = None,
-           tiers=ALL_TIERS, lookups: dict[str, DataFrame] | None = None) -> DataFrame:
+           tiers=ALL_TIERS, lookups: dict[str, DataFrame] | None = None, materialize: bool = True) -> DataFrame:
     """Add ``notes`` (the tier that placed the row), ``x`` and ``y``.
 
     Every input row is returned once; unlocated rows have nulls. Pass either
-    the layers or lookups from ``build_lookups``.
+    the layers or lookups from ``build_lookups``. The street tier's shared-
+    geocode step reads the cascade's result twice, so with ``materialize``
+    that result is checkpointed once instead of being computed twice.
     """
     lk = lookups or build_lookups(parcels, addrs)
     df = permits
@@ -108,6 +111,8 @@ def locate(permits: DataFrame, parcels: DataFrame | None = None, addrs: DataFram
     df = df.withColumns({"_pt": point, "notes": notes})
     df = df.drop(*[p for p, _ in pick])
     if TIER_STREET in tiers:
+        if materialize:
+            df = checkpointed(df)
         shared = (df.where((F.col("notes") == TIER_STREET) & _usable(g))
                   .groupBy(F.col("geocode").alias("_kg")).agg(F.min("_pt").alias("_pg")))
         df = df.join(shared, F.col("_pt").isNull() & _usable(g) & (g == F.col("_kg")), "left")

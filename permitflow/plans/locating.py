@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from permitflow.operators import density as dens
 from permitflow.operators import layers, locate, overrides
 from permitflow.plans.cleaning import clean_city_report
+from permitflow.session import materialize
 from permitflow.sources.tables import read_table
 
 
@@ -53,6 +54,11 @@ def locate_permits(spark: SparkSession, root: str) -> DataFrame:
     return locate.locate(clean_city_report(spark, root), parcels, addrs).select(*LOCATED_COLUMNS)
 
 
+def located_table(spark: SparkSession, root: str) -> DataFrame:
+    """The located permits, materialized once for jobs that read them twice."""
+    return materialize(locate_permits(spark, root))
+
+
 def locate_with_overrides(spark: SparkSession, root: str) -> DataFrame:
     parcels, addrs = _layers(spark, root)
     located = locate.locate(apply_overrides(spark, root), parcels, addrs)
@@ -68,12 +74,12 @@ def tier_hit_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def collect_permit_points(spark: SparkSession, root: str) -> DataFrame:
-    return dens.collect_permit_points(locate_permits(spark, root))
+    return dens.collect_permit_points(located_table(spark, root))
 
 
 def permit_density(spark: SparkSession, root: str) -> DataFrame:
     parcels = read_table(spark, root, "parcels")
-    return dens.permit_density(locate_permits(spark, root), parcels)
+    return dens.permit_density(located_table(spark, root), parcels)
 
 
 def permit_density_clamped(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +99,7 @@ def approx_duac_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_features(spark: SparkSession, root: str) -> DataFrame:
-    located = locate_permits(spark, root)
+    located = located_table(spark, root)
     parcels = read_table(spark, root, "parcels")
     return dens.export_features(dens.permit_density(located, parcels), dens.collect_permit_points(located))
 
@@ -106,5 +112,5 @@ def summarize_density_table(spark: SparkSession, root: str) -> DataFrame:
 def process_city_three_tiers(spark: SparkSession, root: str) -> DataFrame:
     """Density from the first three locating tiers, without overrides."""
     parcels, addrs = _layers(spark, root)
-    located = locate.locate(clean_city_report(spark, root), parcels, addrs, tiers=locate.THREE_TIERS)
+    located = materialize(locate.locate(clean_city_report(spark, root), parcels, addrs, tiers=locate.THREE_TIERS))
     return dens.permit_density(located, parcels).drop("n_parcels")

@@ -61,3 +61,14 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where a plan would otherwise compute the same expensive input
+    several times; it also cuts lineage, so a lost executor recomputes from
+    the checkpoint instead of from the raw reports.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
