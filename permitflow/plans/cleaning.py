@@ -79,15 +79,14 @@ def monthly_new_units(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.sum(F.when(d >= 3, d)), F.lit(0)).cast("bigint").alias("multi_units")))
 
 
-def approx_distinct_addresses(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_addresses(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct normalized permit addresses per year (HyperLogLog++)."""
     from permitflow.functions.text import normalize_spaces
     permits = clean_city_report(spark, root)
     addr = normalize_spaces("address")
-    return (permits.where(F.col("year").isNotNull())
-            .withColumn("_a", F.when(addr != "", addr))
-            .groupBy("year")
-            .agg(F.approx_count_distinct("_a", rsd).cast("double").alias("est_addresses")))
+    from permitflow.operators.approx import distinct_estimate
+    df = permits.where(F.col("year").isNotNull()).withColumn("_a", F.when(addr != "", addr))
+    return distinct_estimate(df, ["year"], "_a", "est_addresses", rsd)
 
 
 def tag_report_files(spark: SparkSession, root: str) -> DataFrame:

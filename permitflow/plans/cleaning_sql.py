@@ -100,7 +100,7 @@ SELECT src_file, src_row, count(*) AS copies,
 FROM city_permits GROUP BY src_file, src_row HAVING count(*) > 1"""
 
 PERMITS_MULTI_PARCEL_SQL = "WITH " + CLEAN_CITY_CTE + r"""
-SELECT permit_number, arg_min(year, geocode) FILTER (WHERE geocode IS NOT NULL) AS year,
+SELECT permit_number, (list(year ORDER BY geocode) FILTER (WHERE geocode IS NOT NULL))[1] AS year,
   count(DISTINCT geocode) AS n_geocodes, count(*) AS n_rows, CAST(sum(dwellings) AS BIGINT) AS total_dwellings
 FROM clean GROUP BY permit_number HAVING count(DISTINCT geocode) >= 2"""
 

@@ -118,3 +118,25 @@ def test_summary_class_formulas(spark):
     assert (r.tot_dwellings, r.dup_units, r.md_units, r.md_permits) == (2, 2, 2, 0)
     (rec,) = summary.reconcile_summary(summary.jurisdiction_summary(two_twos)).collect()
     assert rec.balanced is False and rec.difference == -2
+
+
+def test_reference_sql_on_odd_tables(spark, data_root):
+    """The odd tables carry nulls, repeated rows and repeated keys."""
+    from tests.conftest import duck_views
+    con = duck_views(f"{data_root}/odd")
+    for job, sql in [(cleaning.clean_city_report, cleaning_sql.CLEAN_CITY_REPORT_SQL),
+                     (cleaning.permits_multi_parcel, cleaning_sql.PERMITS_MULTI_PARCEL_SQL),
+                     (cleaning.duplicate_report_loads, cleaning_sql.DUPLICATE_REPORT_LOADS_SQL),
+                     (cleaning.jurisdiction_summary, cleaning_sql.JURISDICTION_SUMMARY_SQL)]:
+        assert_same(job(spark, f"{data_root}/odd"), con, sql)
+
+
+def test_approx_distinct_addresses_within_bound(spark, sf01, duck01):
+    exact = dict(duck01.sql(
+        "WITH " + cleaning_sql.CLEAN_CITY_CTE + r""" SELECT year, count(DISTINCT a) FROM (
+          SELECT year, trim(regexp_replace(upper(address), '[\s\x{00A0}\x{2007}\x{202F}]+', ' ', 'g')) AS a FROM clean)
+          WHERE year IS NOT NULL AND a <> '' GROUP BY year""").fetchall())
+    got = {r.year: r.est_addresses for r in cleaning.approx_distinct_addresses(spark, sf01).collect()}
+    assert set(got) == set(exact)
+    for y, n in exact.items():
+        assert abs(got[y] - n) <= 0.03 * n

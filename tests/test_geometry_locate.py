@@ -209,3 +209,33 @@ def test_condo_clusters_chain(spark):
     from permitflow.operators.condos import condo_clusters
     got = {r.objectid: (r.cluster_id, r.cluster_size) for r in condo_clusters(condos).collect()}
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 5: (4, 2)}
+
+
+def test_approx_distinct_permits_within_bound(spark, sf01):
+    est = {(r.year, r.name): r.est_permits for r in region_jobs.approx_distinct_permits_by_nhood(spark, sf01).collect()}
+    exact = {(r.year, r.name): r.n_permits for r in region_jobs.nhood_density_profile(spark, sf01).collect()}
+    assert set(est) == set(exact)
+    for k, n in exact.items():
+        assert abs(est[k] - n) <= 0.05 * n
+
+
+def test_distinct_estimate_large_group_uses_sketch(spark):
+    from permitflow.operators.approx import distinct_estimate
+    df = spark.range(200_000).select((F.col("id") % 2).alias("g"), F.col("id").cast("string").alias("v"))
+    got = {r.g: r.n for r in distinct_estimate(df, ["g"], "v", "n", exact_below=1000).collect()}
+    assert all(abs(n - 100_000) <= 3_000 for n in got.values())
+
+
+def test_duac_quantiles_bracket_targets(spark, sf01):
+    density = locating.permit_density(spark, sf01)
+    values = defaultdict(list)
+    for r in density.where("duac IS NOT NULL AND year IS NOT NULL").collect():
+        values[r.year].append(r.duac)
+    for r in dens.approx_duac_quantiles(density).collect():
+        vs = values[r.year]
+        n = len(vs)
+        assert r.n_values == n
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert v in vs
+            assert sum(x < v for x in vs) <= (q + 0.01) * n
+            assert sum(x <= v for x in vs) >= (q - 0.01) * n
