@@ -55,8 +55,9 @@ def locate_permits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def located_table(spark: SparkSession, root: str) -> DataFrame:
-    """The located permits, materialized once for jobs that read them twice."""
-    return materialize(locate_permits(spark, root))
+    """The located permits for jobs that read them more than once; the
+    cascade itself is materialized inside ``locate``."""
+    return locate_permits(spark, root)
 
 
 def locate_with_overrides(spark: SparkSession, root: str) -> DataFrame:
