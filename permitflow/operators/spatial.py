@@ -21,30 +21,85 @@ from pyspark.sql import functions as F
 from permitflow.functions.geometry import bbox, polygon_covers, polygons_intersect
 
 
-def choose_cell_size(polygons: DataFrame, geometry: str = "geometry", quantile: float = 0.5) -> float:
-    """Grid cell size near the typical bounding-box extent of a layer.
+GRID_FACTOR = 8
+CELLS_PER_SIDE = 8
 
-    One small aggregate job; a layer of large regions gets large cells and a
-    parcel layer small ones, so each polygon touches only a few cells.
-    """
+
+def _extent(geometry: str):
     b = bbox(geometry)
-    extent = F.greatest(b["maxx"] - b["minx"], b["maxy"] - b["miny"])
-    row = polygons.select(F.percentile_approx(extent, quantile, 1000).alias("s")).first()
+    return F.greatest(b["maxx"] - b["minx"], b["maxy"] - b["miny"])
+
+
+def grid_spec(polygons: DataFrame, geometry: str = "geometry", quantile: float = 0.5) -> tuple[float, int]:
+    """Cell size and number of grid levels for a polygon layer.
+
+    One small aggregate job: the base cell is near the typical bounding-box
+    extent, so a typical polygon touches a few cells; the largest extent
+    decides how many coarser levels (each ``GRID_FACTOR`` times larger) are
+    needed so that no polygon spans more than about ``CELLS_PER_SIDE``
+    cells per side.
+    """
+    row = polygons.select(F.percentile_approx(_extent(geometry), quantile, 1000).alias("s"),
+                          F.max(_extent(geometry)).alias("m")).first()
     size = row["s"] if row is not None else None
-    if size is None or not size > 0:
-        return 1.0
-    return float(size)
+    size = float(size) if size is not None and size > 0 else 1.0
+    largest = float(row["m"]) if row is not None and row["m"] is not None else 0.0
+    levels = 1
+    while largest / (size * GRID_FACTOR ** (levels - 1)) > CELLS_PER_SIDE:
+        levels += 1
+    return size, levels
+
+
+def choose_cell_size(polygons: DataFrame, geometry: str = "geometry", quantile: float = 0.5) -> float:
+    """Base grid cell size of a layer (see ``grid_spec``)."""
+    return grid_spec(polygons, geometry, quantile)[0]
+
+
+def _levels_for(polygons: DataFrame, cell_size: float, geometry: str) -> int:
+    row = polygons.select(F.max(_extent(geometry)).alias("m")).first()
+    largest = float(row["m"]) if row is not None and row["m"] is not None else 0.0
+    levels = 1
+    while largest / (cell_size * GRID_FACTOR ** (levels - 1)) > CELLS_PER_SIDE:
+        levels += 1
+    return levels
 
 
-def polygon_cells(polygons: DataFrame, cell_size: float, geometry: str = "geometry") -> DataFrame:
+def polygon_cells(polygons: DataFrame, cell_size: float, geometry: str = "geometry",
+                  single_level: bool = False, levels: int | None = None) -> DataFrame:
     """Explode each polygon into the grid cells of its bounding box (upper
-    edges included), keeping the box for a cheap pre-filter."""
-    s = F.lit(float(cell_size))
-    b = bbox(geometry)
-    with_box = polygons.withColumn("_bb", b).where(F.col("_bb.minx").isNotNull())
-    return (with_box
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_bb.minx") / s), F.floor(F.col("_bb.maxx") / s))))
-            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_bb.miny") / s), F.floor(F.col("_bb.maxy") / s)))))
+    edges included), keeping the box for a cheap pre-filter.
+
+    A polygon is keyed at the finest level ``_lv`` whose cells (``cell_size``
+    times ``GRID_FACTOR`` to the level) cover its box with at most about
+    ``CELLS_PER_SIDE`` per side, so an outsized polygon never explodes into
+    many rows. ``single_level`` keeps every polygon on the base grid;
+    ``levels`` caps the level (points must carry keys up to it).
+    """
+    base = float(cell_size)
+    with_box = polygons.withColumn("_bb", bbox(geometry)).where(F.col("_bb.minx").isNotNull())
+    extent = F.greatest(F.col("_bb.maxx") - F.col("_bb.minx"), F.col("_bb.maxy") - F.col("_bb.miny"))
+    if single_level:
+        level = F.lit(0)
+    else:
+        ratio = extent / F.lit(base * CELLS_PER_SIDE)
+        level = F.when(ratio > 1, F.ceil(F.log(float(GRID_FACTOR), ratio))).otherwise(F.lit(0)).cast("int")
+        if levels is not None:
+            level = F.least(level, F.lit(levels - 1))
+    with_level = with_box.withColumn("_lv", level)
+    size = F.lit(base) * F.pow(F.lit(float(GRID_FACTOR)), F.col("_lv"))
+    return (with_level
+            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_bb.minx") / size), F.floor(F.col("_bb.maxx") / size))))
+            .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_bb.miny") / size), F.floor(F.col("_bb.maxy") / size)))))
+
+
+def point_cells(x: str, y: str, cell_size: float, levels: int) -> F.Column:
+    """The grid key of a location on every level: ``array<struct<_lv, _cx, _cy>>``."""
+    keys = []
+    for lv in range(levels):
+        size = F.lit(float(cell_size) * GRID_FACTOR ** lv)
+        keys.append(F.struct(F.lit(lv).alias("_lv"), F.floor(F.col(x) / size).alias("_cx"),
+                             F.floor(F.col(y) / size).alias("_cy")))
+    return F.array(*keys)
 
 
 def locations_in_polygons(points: DataFrame, polygons: DataFrame, x: str = "x", y: str = "y",
@@ -56,15 +111,17 @@ def locations_in_polygons(points: DataFrame, polygons: DataFrame, x: str = "x",
     geometry. A location on a shared edge pairs with both polygons.
     """
     if cell_size is None:
-        cell_size = choose_cell_size(polygons, geometry)
-    s = F.lit(float(cell_size))
+        cell_size, levels = grid_spec(polygons, geometry)
+    else:
+        levels = _levels_for(polygons, cell_size, geometry)
     locs = (points.select(F.col(x).alias("_x"), F.col(y).alias("_y"))
             .where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
             .distinct()
-            .withColumns({"_cx": F.floor(F.col("_x") / s), "_cy": F.floor(F.col("_y") / s)}))
-    cells = polygon_cells(polygons, cell_size, geometry)
+            .select("_x", "_y", F.explode(point_cells("_x", "_y", cell_size, levels)).alias("_c"))
+            .select("_x", "_y", "_c._lv", "_c._cx", "_c._cy"))
+    cells = polygon_cells(polygons, cell_size, geometry, levels=levels)
     keep = [c for c in polygons.columns if c != geometry]
-    pairs = locs.join(cells, ["_cx", "_cy"])
+    pairs = locs.join(cells, ["_lv", "_cx", "_cy"])
     pairs = pairs.where((F.col("_x") >= F.col("_bb.minx")) & (F.col("_x") <= F.col("_bb.maxx"))
                         & (F.col("_y") >= F.col("_bb.miny")) & (F.col("_y") <= F.col("_bb.maxy")))
     pairs = pairs.where(polygon_covers(geometry, F.col("_x"), F.col("_y")))
@@ -90,7 +147,7 @@ def intersecting_pairs(polygons: DataFrame, key: str, geometry: str = "geometry"
     """
     if cell_size is None:
         cell_size = choose_cell_size(polygons, geometry)
-    cells = polygon_cells(polygons.select(key, geometry), cell_size, geometry)
+    cells = polygon_cells(polygons.select(key, geometry), cell_size, geometry, single_level=True)
     left = cells.select(F.col(key).alias("a"), F.col(geometry).alias("ga"), F.col("_bb").alias("ba"), "_cx", "_cy")
     right = cells.select(F.col(key).alias("b"), F.col(geometry).alias("gb"), F.col("_bb").alias("bb"), "_cx", "_cy")
     s = F.lit(float(cell_size))

@@ -239,3 +239,15 @@ def test_duac_quantiles_bracket_targets(spark, sf01):
             assert v in vs
             assert sum(x < v for x in vs) <= (q + 0.01) * n
             assert sum(x <= v for x in vs) >= (q - 0.01) * n
+
+
+def test_outsized_polygon_uses_coarse_grid(spark):
+    polys = spark.createDataFrame(
+        [(1, _p(rect(0, 0, 10, 10))), (2, _p(rect(0, 0, 100000, 100000))), (3, _p(rect(20, 20, 30, 30)))],
+        f"objectid long, geometry {POLY}")
+    cells = spatial.polygon_cells(polys, 10.0)
+    per = {r.objectid: r.n for r in cells.groupBy("objectid").count().withColumnRenamed("count", "n").collect()}
+    assert per[2] <= (spatial.CELLS_PER_SIDE + 2) ** 2
+    pts = spark.createDataFrame([(5.0, 5.0), (25.0, 25.0), (99999.0, 1.0), (-1.0, -1.0)], "x double, y double")
+    got = {(r.x, r.y, r.objectid) for r in spatial.locations_in_polygons(pts, polys, cell_size=10.0).collect()}
+    assert got == {(5.0, 5.0, 1), (5.0, 5.0, 2), (25.0, 25.0, 2), (25.0, 25.0, 3), (99999.0, 1.0, 2)}
