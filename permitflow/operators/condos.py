@@ -53,8 +53,18 @@ def apply_project_density(tagged: DataFrame, projects: DataFrame) -> DataFrame:
 
 
 def condo_clusters(condos: DataFrame, cell_size: float | None = None) -> DataFrame:
-    """Connected clusters of condominium pieces that share at least one point."""
-    edges = intersecting_pairs(condos, "objectid", cell_size=cell_size)
+    """Connected clusters of condominium pieces that share at least one point.
+
+    Identical pieces are first collapsed onto their smallest objectid, and
+    each copy is linked to that one representative, so repeated pieces add
+    one edge each instead of a pair for every two copies. Intersection tests
+    then run only between distinct shapes.
+    """
+    reps = condos.groupBy("geometry").agg(F.min("objectid").alias("rep"))
+    members = condos.join(reps, "geometry").select("objectid", "rep")
+    copies = members.where(F.col("objectid") != F.col("rep")).select(F.col("rep").alias("a"), F.col("objectid").alias("b"))
+    distinct_shapes = reps.select(F.col("rep").alias("objectid"), "geometry")
+    edges = intersecting_pairs(distinct_shapes, "objectid", cell_size=cell_size).unionByName(copies)
     comps = connected_components(condos.select(F.col("objectid").alias("id")), edges)
     sizes = comps.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (condos.select("objectid", "name")

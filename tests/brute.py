@@ -168,3 +168,44 @@ def containing(polygons, px, py):
         if box[0] <= px <= box[2] and box[1] <= py <= box[3] and covers(geom, px, py):
             found.append(i)
     return found
+
+
+def _orient(p, q, r):
+    return (q["x"] - p["x"]) * (r["y"] - p["y"]) - (q["y"] - p["y"]) * (r["x"] - p["x"])
+
+
+def _between(p, q, r):
+    return min(p["x"], q["x"]) <= r["x"] <= max(p["x"], q["x"]) and min(p["y"], q["y"]) <= r["y"] <= max(p["y"], q["y"])
+
+
+def segments_meet(a, b, c, d):
+    o1, o2, o3, o4 = _orient(a, b, c), _orient(a, b, d), _orient(c, d, a), _orient(c, d, b)
+    if ((o1 > 0 and o2 < 0) or (o1 < 0 and o2 > 0)) and ((o3 > 0 and o4 < 0) or (o3 < 0 and o4 > 0)):
+        return True
+    return ((o1 == 0 and _between(a, b, c)) or (o2 == 0 and _between(a, b, d))
+            or (o3 == 0 and _between(c, d, a)) or (o4 == 0 and _between(c, d, b)))
+
+
+def polygons_meet(g1, g2):
+    e1 = [e for part in g1 for r in part for e in _edges(r)]
+    e2 = [e for part in g2 for r in part for e in _edges(r)]
+    if any(segments_meet(a, b, c, d) for a, b in e1 for c, d in e2):
+        return True
+    v1 = [p for part in g1 for r in part for p in r]
+    v2 = [p for part in g2 for r in part for p in r]
+    return any(covers(g2, p["x"], p["y"]) for p in v1) or any(covers(g1, p["x"], p["y"]) for p in v2)
+
+
+def components(ids, edges):
+    parent = {i: i for i in ids}
+
+    def find(i):
+        while parent[i] != i:
+            parent[i] = parent[parent[i]]
+            i = parent[i]
+        return i
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    return {i: find(i) for i in ids}

@@ -251,3 +251,19 @@ def test_outsized_polygon_uses_coarse_grid(spark):
     pts = spark.createDataFrame([(5.0, 5.0), (25.0, 25.0), (99999.0, 1.0), (-1.0, -1.0)], "x double, y double")
     got = {(r.x, r.y, r.objectid) for r in spatial.locations_in_polygons(pts, polys, cell_size=10.0).collect()}
     assert got == {(5.0, 5.0, 1), (5.0, 5.0, 2), (25.0, 25.0, 2), (25.0, 25.0, 3), (99999.0, 1.0, 2)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_condo_clusters_match_brute_force(spark, data_root, folder):
+    from permitflow.operators.condos import condo_clusters
+    condos = read_table(spark, f"{data_root}/{folder}", "condos")
+    rows = [r.asDict(True) for r in condos.collect()]
+    edges = [(a["objectid"], b["objectid"]) for i, a in enumerate(rows) for b in rows[i + 1:]
+             if brute.polygons_meet(a["geometry"], b["geometry"])]
+    comp = brute.components([r["objectid"] for r in rows], edges)
+    size = defaultdict(int)
+    for c in comp.values():
+        size[c] += 1
+    want = {i: (c, size[c]) for i, c in comp.items()}
+    got = {r.objectid: (r.cluster_id, r.cluster_size) for r in condo_clusters(condos).collect()}
+    assert got == want
