@@ -81,7 +81,8 @@ def city_sheet_lines(grid: DataFrame, header_row: int = HEADER_ROW) -> DataFrame
     month/day/year, or spreadsheet day serials.
     """
     from permitflow.functions.text import CITY_SHEET_DATE_FORMATS, parse_timestamp
-    names = header_map(grid, header_row).where(F.col("column").isin(CITY_SHEET_FIELDS))
+    names = (header_map(grid, header_row).where(F.col("column").isin(CITY_SHEET_FIELDS))
+             .groupBy("src_file", "column").agg(F.min("position").alias("position")))
     layout = (names.groupBy("src_file")
               .agg(F.map_from_entries(F.collect_list(F.struct("column", "position"))).alias("_layout")))
     rows = accepted_workbooks(grid).where(F.col("src_row") > header_row).join(layout, "src_file")

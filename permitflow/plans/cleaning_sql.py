@@ -5,13 +5,17 @@ the test suite to check the Spark jobs row for row.
 """
 
 # City lines with the derived fields every rule reads.
-CITY_LINES_CTE = r"""
+def city_lines_cte(source: str = "city_permits") -> str:
+    return CITY_LINES_CTE_TEMPLATE.replace("{source}", source)
+
+
+CITY_LINES_CTE_TEMPLATE = r"""
 city_lines AS (
   SELECT *,
     CASE WHEN subtype IS NULL THEN 'None' ELSE split_part(subtype, ' ', 1) END AS code,
     coalesce(address, '') AS addr,
     regexp_replace(number_of_dwellings, '^[ \t\n\x0B\f\r\x{00A0}]+|[ \t\n\x0B\f\r\x{00A0}]+$', '', 'g') AS dtxt
-  FROM city_permits
+  FROM {source}
 ),
 city_parsed AS (
   SELECT *,
@@ -24,12 +28,14 @@ city_parsed_ok AS (
   SELECT * FROM city_parsed WHERE dw IS NOT NULL
 )"""
 
+CITY_LINES_CTE = city_lines_cte()
+
 RESIDENTIAL_SQL_LIST = "('BNMRA','BNMRB','BNCON','BNRDX','BNSFR','BNSFT','BNROS','BAARC','','None')"
 
 
-def _clean_city_cte(dwellings_rule: str) -> str:
+def _clean_city_cte(dwellings_rule: str, source: str = "city_permits") -> str:
     keep = "dw <> 0" if dwellings_rule == "nonzero" else "dw >= 1"
-    return CITY_LINES_CTE + f""",
+    return city_lines_cte(source) + f""",
 city_kept AS (
   SELECT * FROM city_parsed_ok
   WHERE {keep} AND position('MSTR' IN addr) = 0 AND code IN {RESIDENTIAL_SQL_LIST}

@@ -1,7 +1,11 @@
 """Reference SQL (DuckDB dialect) for the county and worksheet jobs, used by
 the test suite to check the Spark jobs row for row."""
 
-from permitflow.plans.cleaning_sql import RESIDENTIAL_SQL_LIST
+from permitflow.plans.cleaning_sql import RESIDENTIAL_SQL_LIST, _clean_city_cte
+
+
+def _clean_sheet_cte() -> str:
+    return _clean_city_cte("nonzero", "sheet_lines")
 
 _TOKENS = "('na','n/a','NA','N/A','nan')"
 
@@ -83,3 +87,39 @@ names AS (
 )
 SELECT c.src_file, c.src_row, n."column", c.value
 FROM cells c JOIN names n USING (src_file, position) WHERE c.src_row > 5"""
+
+
+CLEAN_CITY_SHEETS_SQL = "WITH " + SHEET_CELLS_CTE + r""",
+sheet_names AS (
+  SELECT src_file, replace(lower(header), ' ', '_') AS col, min(position) AS position
+  FROM profile WHERE kept GROUP BY 1, 2
+),
+sheet_cells AS (
+  SELECT c.src_file, c.src_row, n.col, c.value
+  FROM cells c JOIN sheet_names n USING (src_file, position) WHERE c.src_row > 5
+),
+sheet_rows AS (
+  SELECT DISTINCT src_file, src_row FROM wb WHERE src_row > 5
+),
+sheet_wide AS (
+  SELECT r.src_file, r.src_row,
+    max(value) FILTER (WHERE col = 'permit_number') AS permit_number,
+    max(value) FILTER (WHERE col = 'geocode') AS geocode,
+    max(value) FILTER (WHERE col = 'address') AS address,
+    max(value) FILTER (WHERE col = 'subtype') AS subtype,
+    max(value) FILTER (WHERE col = 'number_of_dwellings') AS number_of_dwellings,
+    max(value) FILTER (WHERE col = 'permit_issued_date') AS date_text,
+    max(value) FILTER (WHERE col = 'construction_type') AS construction_type
+  FROM sheet_rows r LEFT JOIN sheet_cells c USING (src_file, src_row)
+  GROUP BY r.src_file, r.src_row
+),
+sheet_lines AS (
+  SELECT src_file, src_row, permit_number, geocode, address, subtype, number_of_dwellings, construction_type,
+    CAST(coalesce(
+      CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+           THEN try_strptime(date_text, '%Y-%m-%d %H:%M:%S') END,
+      CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(date_text, '%m/%d/%Y') END,
+      CASE WHEN regexp_full_match(date_text, '[0-9]{1,7}') THEN DATE '1899-12-30' + CAST(date_text AS INTEGER) END
+    ) AS TIMESTAMP) AS permit_issued_date
+  FROM sheet_wide
+),""" + _clean_sheet_cte() + "\nSELECT * FROM clean"

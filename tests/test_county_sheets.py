@@ -80,3 +80,20 @@ def test_sheet_columns_in_any_order(spark):
     prof = {(r.src_file, r.position): r.kept for r in sheets.column_profile(grid).collect()}
     # Column 7 of a.xlsx holds nothing; column 1 of b.XLSX holds only the banner text and is kept.
     assert prof[("a.xlsx", 7)] is False and prof[("b.XLSX", 1)] is True and ("c.csv", 1) not in prof
+
+
+@pytest.mark.parametrize("name", ["clean_city_sheets", "apply_overrides", "override_conflicts", "parcel_acres",
+                                  "parcel_layer_quality", "dissolve_condos"])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_more_reference_sql(spark, data_root, name, folder):
+    from permitflow.plans import layers_sql, locating, regions
+    from tests.conftest import duck_views
+    jobs = {"clean_city_sheets": (sheet_jobs.clean_city_sheets, county_sql.CLEAN_CITY_SHEETS_SQL),
+            "apply_overrides": (locating.apply_overrides, layers_sql.APPLY_OVERRIDES_SQL),
+            "override_conflicts": (locating.override_conflicts, layers_sql.OVERRIDE_CONFLICTS_SQL),
+            "parcel_acres": (locating.parcel_acres, layers_sql.PARCEL_ACRES_SQL),
+            "parcel_layer_quality": (locating.parcel_layer_quality, layers_sql.PARCEL_LAYER_QUALITY_SQL),
+            "dissolve_condos": (regions.dissolve_condos, layers_sql.DISSOLVE_CONDOS_SQL)}
+    job, sql = jobs[name]
+    root = f"{data_root}/{folder}"
+    assert_same(job(spark, root), duck_views(root), sql)
