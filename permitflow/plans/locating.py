@@ -115,3 +115,17 @@ def process_city_three_tiers(spark: SparkSession, root: str) -> DataFrame:
     parcels, addrs = _layers(spark, root)
     located = materialize(locate.locate(clean_city_report(spark, root), parcels, addrs, tiers=locate.THREE_TIERS))
     return dens.permit_density(located, parcels).drop("n_parcels")
+
+
+def override_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What the manual corrections change for every listed permit."""
+    from permitflow.operators.quality import override_effects as effects
+    return effects(locate_permits(spark, root), locate_with_overrides(spark, root),
+                   read_table(spark, root, "overrides"))
+
+
+def unlocated_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Why each unlocated permit row failed every locating tier."""
+    from permitflow.operators.quality import unlocated_reasons as reasons
+    parcels, addrs = _layers(spark, root)
+    return reasons(unlocated_permits(spark, root), parcels, addrs)

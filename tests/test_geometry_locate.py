@@ -267,3 +267,29 @@ def test_condo_clusters_match_brute_force(spark, data_root, folder):
     want = {i: (c, size[c]) for i, c in comp.items()}
     got = {r.objectid: (r.cluster_id, r.cluster_size) for r in condo_clusters(condos).collect()}
     assert got == want
+
+
+def test_override_effects_and_unlocated_reasons(spark):
+    from permitflow.operators.quality import override_effects, unlocated_reasons
+    schema = "permit_number string, geocode string, address string, year int, notes string, x double, y double"
+    before = spark.createDataFrame([("P1", "G1", "1 A ST", 2015, "geocode", 1.0, 1.0),
+                                    ("P2", "G2", "2 B ST", 2015, None, None, None),
+                                    ("P3", "G3", "3 C ST", 2015, "geocode", 3.0, 3.0)], schema)
+    after = spark.createDataFrame([("P1", "G9", "1 A ST", 2015, "fulladdr", 5.0, 5.0),
+                                   ("P3", "G3", "3 C ST", 2015, "geocode", 3.0, 3.0)], schema)
+    # Made-up correction rows in the typed layout (leading tabs).
+    ov = spark.createDataFrame([("P1", "\t1 A ST", "\tG9"), ("P2", "\t2 B ST", "\tREMOVE"), ("P3", "\t3 C ST", "\tG3")],
+                               "permit_number string, address string, geocode string")
+    got = {r.permit_number: (r.moved, r.removed, r.located_after) for r in override_effects(before, after, ov).collect()}
+    assert got == {"P1": (True, False, 1), "P2": (False, True, 0), "P3": (False, False, 1)}
+    parcels = spark.createDataFrame([(1, "G1", "G1", _p(rect(0, 0, 10, 10))), (2, "G0", "G0", _p([(0, 0), (5, 0), (0, 0)]))],
+                                    f"objectid long, parcelid string, geocode string, geometry {POLY}")
+    addrs = spark.createDataFrame([(1, "1 A ST", "G1", 1, "A", {"x": 5.0, "y": 5.0})],
+                                  "objectid long, fulladdress string, parcelid string, addnum int, roadname string, "
+                                  "geometry struct<x:double,y:double>")
+    unloc = spark.createDataFrame([("Q1", None, "TBD", 2015), ("Q2", "G0", "9 A ST", 2015), ("Q3", "GX", "", 2015)],
+                                  "permit_number string, geocode string, address string, year int")
+    r = {x.permit_number: x for x in unlocated_reasons(unloc, parcels, addrs).collect()}
+    assert (r["Q1"].geocode_missing, r["Q1"].street_unparsed, r["Q1"].address_not_in_layer) == (True, True, True)
+    assert (r["Q2"].parcel_without_area, r["Q2"].street_not_in_layer, r["Q2"].geocode_unknown) == (True, True, False)
+    assert (r["Q3"].geocode_unknown, r["Q3"].address_missing) == (True, True)
