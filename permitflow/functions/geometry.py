@@ -133,6 +133,39 @@ def polygon_covers(geometry: str | Column, px: Column, py: Column) -> Column:
         F.exists(g, lambda part: part_covers(part, px, py)))
 
 
+def polygon_edge_rings(geometry: str | Column) -> Column:
+    """Edges of every ring, nested as parts -> rings -> edges. Computing
+    them once per polygon saves rebuilding them for every point tested."""
+    g = _col(geometry)
+    return F.transform(g, lambda part: F.transform(part, ring_edges))
+
+
+def _edges_on(edges: Column, px: Column, py: Column) -> Column:
+    return F.exists(edges, lambda e: _on_segment(px, py, e))
+
+
+def _edges_enclose(edges: Column, px: Column, py: Column) -> Column:
+    def crosses(e):
+        a, b = e["a"], e["b"]
+        straddles = (a["y"] > py) != (b["y"] > py)
+        x_at = a["x"] + (py - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"])
+        return F.when(straddles & (px < x_at), F.lit(1)).otherwise(F.lit(0))
+    return (F.aggregate(edges, F.lit(0), lambda acc, e: acc + crosses(e)) % 2) == 1
+
+
+def covers_by_edges(edge_rings: str | Column, px: Column, py: Column) -> Column:
+    """``polygon_covers`` on edges from ``polygon_edge_rings``."""
+    er = _col(edge_rings)
+
+    def part_has(part):
+        holes = F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))
+        on_edge = F.exists(part, lambda edges: _edges_on(edges, px, py))
+        inside = (_edges_enclose(F.get(part, 0), px, py)
+                  & ~F.exists(holes, lambda edges: _edges_enclose(edges, px, py)))
+        return F.when(F.size(part) > 0, on_edge | inside).otherwise(F.lit(False))
+    return F.when(px.isNull() | py.isNull(), F.lit(False)).otherwise(F.exists(er, part_has))
+
+
 def _part_interior_candidate(part: Column, idx: Column) -> Column:
     """Widest scan-line span of one part, as a sortable struct or null.
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitflow.functions.geometry import bbox, polygon_covers, polygons_intersect
+from permitflow.functions.geometry import bbox, covers_by_edges, polygon_edge_rings, polygons_intersect
 
 
 GRID_FACTOR = 8
@@ -119,12 +119,13 @@ def locations_in_polygons(points: DataFrame, polygons: DataFrame, x: str = "x",
             .distinct()
             .select("_x", "_y", F.explode(point_cells("_x", "_y", cell_size, levels)).alias("_c"))
             .select("_x", "_y", "_c._lv", "_c._cx", "_c._cy"))
-    cells = polygon_cells(polygons, cell_size, geometry, levels=levels)
     keep = [c for c in polygons.columns if c != geometry]
+    edged = polygons.withColumn("_edges", polygon_edge_rings(geometry))
+    cells = polygon_cells(edged, cell_size, geometry, levels=levels).drop(geometry)
     pairs = locs.join(cells, ["_lv", "_cx", "_cy"])
     pairs = pairs.where((F.col("_x") >= F.col("_bb.minx")) & (F.col("_x") <= F.col("_bb.maxx"))
                         & (F.col("_y") >= F.col("_bb.miny")) & (F.col("_y") <= F.col("_bb.maxy")))
-    pairs = pairs.where(polygon_covers(geometry, F.col("_x"), F.col("_y")))
+    pairs = pairs.where(covers_by_edges("_edges", F.col("_x"), F.col("_y")))
     return pairs.select(F.col("_x").alias(x), F.col("_y").alias(y), *keep)
 
 
