@@ -7,10 +7,12 @@ mode). ``foreachBatch`` upserts those rows into the cleaned permit table and,
 when asked, refreshes the yearly summary for the years they touch and the
 unlocated list for the geocodes they touch.
 
-Tables are versioned (``sinks.write_versioned``): every batch writes a new
-version and switches a pointer atomically. A batch replayed after a failure
-upserts the same rows again, which leaves the same table, so together with the
-query checkpoint nothing is lost or counted twice across restarts. The final
+The cleaned table and the unlocated list are hash-bucketed
+(``sinks.BucketedTable``): a batch rewrites only the buckets its keys fall in
+and switches a manifest atomically; the small summary is versioned whole. A
+batch replayed after a failure upserts the same rows again, which leaves the
+same tables, so together with the query checkpoint nothing is lost or counted
+twice across restarts. The final
 state does not depend on arrival order or batch sizes, because every kept
 value is an order-independent minimum over the key's lines.
 """
@@ -29,6 +31,18 @@ from permitflow.sources import sinks
 KEY = ["permit_number", "geocode"]
 
 
+def year_bucket(sub_buckets: int = 4):
+    """Bucket of a cleaned row: the year its permit number starts with and a
+    small hash. A report covers one year, so its lines rewrite only that
+    year's buckets."""
+    def bucket():
+        prefix = F.coalesce(F.regexp_extract(F.col("permit_number"), r"^([0-9]{4})", 1), F.lit(""))
+        prefix = F.when(prefix == "", F.lit("other")).otherwise(prefix)
+        h = F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(sub_buckets))
+        return F.concat_ws("-", prefix, h.cast("string"))
+    return bucket
+
+
 def read_line_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """City report lines arriving as Parquet files in ``folder``."""
@@ -79,28 +93,34 @@ def _current(spark: SparkSession, store: str, empty: DataFrame) -> DataFrame:
 def make_batch_writer(spark: SparkSession, tables: CityTables, maintain: Iterable[str],
                       lookups: dict[str, DataFrame] | None = None):
     maintain = set(maintain)
+    cleaned = sinks.BucketedTable(spark, tables.cleaned, KEY, bucket_by=year_bucket())
+    unlocated = sinks.BucketedTable(spark, tables.unlocated, KEY, bucket_by=year_bucket())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changes = _finish(batch).persist()
-        empty = spark.createDataFrame([], changes.schema)
-        prev = _current(spark, tables.cleaned, empty)
-        sinks.write_versioned(_key_join(prev, changes, "left_anti").unionByName(changes), tables.cleaned)
-        table = sinks.read_versioned(spark, tables.cleaned)
+        prior_rows = None
+        if "summary" in maintain:
+            # Rows these keys had before the batch; their years may lose a permit.
+            touched = [r["_b"] for r in changes.select(cleaned._bucket().alias("_b")).distinct().collect()]
+            prior_rows = _key_join(cleaned.read(changes.schema, touched), changes, "left_semi").persist()
+            prior_rows.count()
+        cleaned.upsert(changes)
+        table = cleaned.read(changes.schema)
 
         if "summary" in maintain:
-            years = changes.select("year").unionByName(_key_join(prev, changes, "left_semi").select("year"))
+            years = changes.select("year").unionByName(prior_rows.select("year"))
             fresh = summary.jurisdiction_summary(_year_join(table, years, "left_semi").drop("_y"), "city")
             prev_summary = _current(spark, tables.summary, spark.createDataFrame([], fresh.schema))
             sinks.write_versioned(_year_join(prev_summary, years, "left_anti").drop("_y").unionByName(fresh),
                                   tables.summary)
+            prior_rows.unpersist()
 
         if "unlocated" in maintain:
             geocodes = changes.where(F.col("geocode").isNotNull()).select(F.col("geocode").alias("_g")).distinct()
             by_geocode = table.join(geocodes, F.col("geocode") == F.col("_g"), "left_semi")
             affected = by_geocode.unionByName(_key_join(table, changes, "left_semi")).distinct()
             fresh = locate.unlocated(locate.locate(affected, lookups=lookups))
-            prev_list = _current(spark, tables.unlocated, spark.createDataFrame([], fresh.schema))
-            sinks.write_versioned(_key_join(prev_list, affected, "left_anti").unionByName(fresh), tables.unlocated)
+            unlocated.upsert(fresh, deletes=affected)
         changes.unpersist()
 
     return write_batch
@@ -161,5 +181,16 @@ def single_year_report(spark: SparkSession, tables: CityTables) -> DataFrame:
             .withColumn("single_year", F.col("n_years") == 1))
 
 
+CLEANED_SCHEMA = ("permit_number string, geocode string, permit_type string, dwellings int, address string, "
+                  "permit_issued_date timestamp_ntz, year int, construction_type string, city string")
+UNLOCATED_SCHEMA = "permit_number string, geocode string, address string, year int, dwellings int"
+
+
 def current_table(spark: SparkSession, store: str) -> DataFrame:
+    """The current rows of a table maintained by the stream."""
+    from pyspark.sql.types import _parse_datatype_string
+    name = store.rstrip("/").rsplit("/", 1)[-1]
+    if name in ("cleaned", "unlocated"):
+        schema = _parse_datatype_string(CLEANED_SCHEMA if name == "cleaned" else UNLOCATED_SCHEMA)
+        return sinks.BucketedTable(spark, store, KEY, bucket_by=year_bucket()).read(schema)
     return sinks.read_versioned(spark, store)
