@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from permitflow.constants import (CITY_NAME, COMMERCIAL_CODES, CONSTRUCTION_CATEGORIES,
-                                  MASTER_PLAN_PATTERN, PUBLIC_CODES, RESIDENTIAL_CODES)
+from permitflow.constants import (CITY_NAME, COMMERCIAL_CODES, MASTER_PLAN_PATTERN, PUBLIC_CODES,
+                                  RESIDENTIAL_CODES)
 from permitflow.functions.text import dwellings_from_text, file_year, type_code
 from permitflow.operators.dedupe import first_non_null_per_key
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the county and worksheet jobs, used by
 the test suite to check the Spark jobs row for row."""
 
-from permitflow.plans.cleaning_sql import RESIDENTIAL_SQL_LIST, _clean_city_cte
+from permitflow.plans.cleaning_sql import _clean_city_cte
 
 
 def _clean_sheet_cte() -> str:

@@ -24,7 +24,6 @@ import datetime as _dt
 import warnings
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from permitflow.operators import clean, county, density, locate, overrides, summary
 from permitflow.session import new_run_folder

@@ -87,11 +87,6 @@ def read_versioned(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(f"{store.rstrip('/')}/{version}") if version else None
 
 
-def _escape(value: str) -> str:
-    """Partition folder text as Spark writes it (only simple values are used)."""
-    return value
-
-
 class BucketedTable:
     """A keyed table stored as hash buckets, upserted a few buckets at a time.
 
@@ -178,7 +173,7 @@ class BucketedTable:
         fs, _, jvm = _fs(self.spark, self.store)
         manifest = self.manifest()
         for b in touched:
-            folder = f"{version}/_bucket={_escape(b)}"
+            folder = f"{version}/_bucket={b}"
             if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.store}/{folder}")):
                 manifest[b] = folder
             else:

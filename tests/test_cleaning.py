@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from permitflow.operators import clean, summary
 from permitflow.plans import cleaning, cleaning_sql
