@@ -293,3 +293,19 @@ def test_override_effects_and_unlocated_reasons(spark):
     assert (r["Q1"].geocode_missing, r["Q1"].street_unparsed, r["Q1"].address_not_in_layer) == (True, True, True)
     assert (r["Q2"].parcel_without_area, r["Q2"].street_not_in_layer, r["Q2"].geocode_unknown) == (True, True, False)
     assert (r["Q3"].geocode_unknown, r["Q3"].address_missing) == (True, True)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_jobs_stay_in_the_jvm(spark, sf01):
+    for job in (cleaning.clean_city_report, locating.locate_permits, region_jobs.region_summary_nhoods):
+        plan = _plan(job(spark, sf01))
+        assert "Python" not in plan and "MapInPandas" not in plan and "ArrowEval" not in plan
+
+
+def test_cleaning_scan_prunes_columns_and_pushes_filters(spark, sf01):
+    plan = cleaning.clean_city_report(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "work_description" not in plan and "contractor" not in plan
+    assert "PushedFilters: [IsNotNull(permit_number)]" in plan
