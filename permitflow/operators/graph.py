@@ -8,30 +8,31 @@ from pyspark.sql import functions as F
 from permitflow.session import checkpoint_root
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its component.
 
-    ``vertices`` has a column ``id``; ``edges`` has ``a`` and ``b``. Each
-    round moves every label to the smallest label among a vertex and its
-    neighbours, then lets each vertex adopt its label's own label (pointer
-    jumping), which shortens long chains quickly. Labels are checkpointed to
-    the shared checkpoint folder each round, so lineage stays short and a
-    lost executor recomputes at most one round. Stops when no label changes.
+    ``vertices`` has a column ``id``; ``edges`` has ``a`` and ``b``. In each
+    round an edge offers the smaller of its two labels to both ends and to the
+    vertex that carries the larger label, and every vertex then adopts its
+    label's own label. Labels travel twice as far each round, so the number of
+    rounds follows the logarithm of the longest chain. Every round is
+    checkpointed to the shared checkpoint folder: lineage stays short and a
+    lost executor recomputes at most one round.
     """
-    spark = vertices.sparkSession
-    checkpoint_root(spark)
-    e = edges.select("a", "b").where(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "b"), "b").select(F.col("a").alias("id"), "label")
-        stepped = labels.unionByName(offers).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_l2")), "label", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("_l2"), F.col("label"))).alias("label")))
-        new = jumped.checkpoint()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    checkpoint_root(vertices.sparkSession)
+    links = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct().checkpoint()
+    labels = vertices.select("id", F.col("id").alias("label"), F.lit(True).alias("moved")).distinct().checkpoint()
+    while not labels.where("moved").isEmpty():
+        at = labels.select("id", "label")
+        ends = (links.join(at.toDF("a", "label_a"), "a").join(at.toDF("b", "label_b"), "b")
+                .where("label_a != label_b")
+                .select("a", "b", F.least("label_a", "label_b").alias("low"), F.greatest("label_a", "label_b").alias("high")))
+        offers = ends.select(F.explode(F.array("a", "b", "high")).alias("id"), F.col("low").alias("label"))
+        offered = (at.withColumn("old", F.col("label"))
+                   .unionByName(offers.withColumn("old", F.lit(None).cast(at.schema["label"].dataType)))
+                   .groupBy("id").agg(F.min("label").alias("label"), F.min("old").alias("old")))
+        parents = offered.select(F.col("id").alias("label"), F.col("label").alias("above"))
+        labels = (offered.join(parents, "label")
+                  .select("id", F.col("above").alias("label"), (F.col("above") != F.col("old")).alias("moved"))
+                  .checkpoint())
+    return labels.select("id", "label")
