@@ -3,10 +3,11 @@ one row per document, page or conversation."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.llm import decontaminate, simhash
+from permitflow.llm import decontaminate, mixing, simhash, tokens
+from permitflow.session import new_run_folder
 from permitflow.sources.tables import read_table
 
 
@@ -23,3 +24,29 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"), "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
+def tokenized_corpus(spark: SparkSession, root: str) -> DataFrame:
+    """Write the token ids of all documents and list what the files hold."""
+    return token_index(read_table(spark, root, "documents"))
+
+
+def token_index(docs: DataFrame) -> DataFrame:
+    """Position, length and checksum of every document's ids, read from freshly written token files."""
+    path = f"{new_run_folder(docs.sparkSession, 'tokens')}/ids"
+    tokens.write_token_files(docs, path)
+    found = tokens.documents_of(tokens.read_token_files(docs.sparkSession, path))
+    return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def word_count(text: str) -> Column:
+    """Number of runs of anything but ASCII white space; 0 for a null text."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix with source weights 1, 2, 3 takes."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mixing.mix(docs, "size")
+    return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
+                        "copies", "rate")
