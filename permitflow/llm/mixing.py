@@ -60,13 +60,15 @@ def balance(cells: DataFrame, targets: dict[str | None, float], most: int = 3, t
         if targets[source] >= most * s["total"]:
             done[source] = high[source]
     spark = cells.sparkSession
+    exact = "decimal(38,9)"  # decimals add up to the same sum in any order, so reruns agree
     while pending := [s for s in stats if s not in done]:
         now = F.broadcast(spark.createDataFrame([(s, tilts[s], stats[s]["largest"]) for s in pending], "of string, tilt double, largest long"))
         x = F.col("size") / F.col("largest")
         rate = F.least(F.exp(F.col("tilt") * x), F.lit(float(most)))
         sums = (cells.join(now, F.col("source").eqNullSafe(F.col("of"))).groupBy("of").agg(
-            F.sum(F.col("n") * F.col("size") * rate).alias("taken"),
-            F.sum(F.when(rate < most, F.col("n") * F.col("size") * x * rate).otherwise(0.0)).alias("slope")).collect())
+            F.sum((F.col("n") * F.col("size") * rate).cast(exact)).cast("double").alias("taken"),
+            F.sum(F.when(rate < most, F.col("n") * F.col("size") * x * rate).otherwise(0.0).cast(exact)).cast("double").alias("slope"))
+            .collect())
         for r in sums:
             s, gap = r["of"], targets[r["of"]] - r["taken"]
             if gap > 0:

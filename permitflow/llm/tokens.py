@@ -157,7 +157,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     totals = runs.groupBy("shard").agg(F.max(F.col("first") + F.element_at("ends", -1)).alias("n")).orderBy("shard").collect()
     before = np.cumsum([0, *(r["n"] for r in totals)]).tolist()
     shards = spark.createDataFrame([(r["shard"], b) for r, b in zip(totals, before)], "shard int, before long")
-    return runs.join(shards, "shard").select((F.col("before") + F.col("first")).alias("start"), "doc_ids", "ends", "levels")
+    return runs.join(F.broadcast(shards), "shard").select((F.col("before") + F.col("first")).alias("start"), "doc_ids", "ends", "levels")
 
 
 def documents_of(runs: DataFrame) -> DataFrame:
