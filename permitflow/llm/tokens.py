@@ -10,6 +10,7 @@ row per run of documents, so any storage Spark writes to will do.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import cache
 
@@ -70,19 +71,20 @@ class WordIds(dict):
     starts afresh once it holds ``limit`` words.
     """
 
-    _SIGNS = ".,;:!?%$#*&|"
+    # Signs between a letter or digit and white space are a run of their own.
+    _TRAILING = re.compile(r"[.,;:!?%$#*&|](?<=[^\W_][.,;:!?%$#*&|])[.,;:!?%$#*&|]*(?=\s|$)")
+    # str.split() also splits at the first four, which are no white space to
+    # the tokenizer; the last becomes a letter and a mark in lower case.
+    _ODD = "\x1c\x1d\x1e\x1f\u0130"
 
     def __init__(self, tokenizer: Tokenizer, limit: int = 600_000):
         self.tokenizer, self.limit = tokenizer, limit
-        self.letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        signs = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.latin = {n: signs.pre_tokenize_str(chr(n))[0][0] for n in range(128, 0x250) if chr(n).isalpha()}
 
     def __missing__(self, word: str) -> bytes:
-        stem = word.rstrip(self._SIGNS)
-        plain = stem.lower() if stem.isascii() else self.tokenizer.normalizer.normalize_str(stem)
-        if plain.isalpha() and stem != word:
-            return self[stem] + self[word[len(stem):]]
-        if plain.isalpha():
-            ids = [t.id for t in self.tokenizer.model.tokenize(plain if stem.isascii() else self.letters.pre_tokenize_str(plain)[0][0])]
+        if word.isalpha() and max(word) < "\u0250":
+            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.latin))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= self.limit:
@@ -91,10 +93,9 @@ class WordIds(dict):
         return out
 
     def encode(self, text: str) -> np.ndarray:
-        # str.split() also splits at these four signs, which are no white space to the tokenizer.
-        if any(sign in text for sign in "\x1c\x1d\x1e\x1f"):
+        if any(sign in text for sign in self._ODD):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, self._TRAILING.sub(r" \g<0>", text).split())), "<u4")
 
 
 @cache
