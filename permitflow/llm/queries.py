@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.llm import decontaminate, mixing, simhash, tokens
+from permitflow.llm import decontaminate, mixing, rules, simhash, tokens
 from permitflow.session import new_run_folder
 from permitflow.sources.tables import read_table
 
@@ -50,3 +50,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     mixed = mixing.mix(docs, "size")
     return mixed.select(F.col("id").alias("doc_id"), "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"),
                         "copies", "rate")
+
+
+def quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents pass basic length and repetition limits and the rules proven on labelled documents."""
+    labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("id"), (F.col("quality") == 1).alias("good"))
+    judged = rules.apply_rules(read_table(spark, root, "documents"), labels)
+    base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base_failed.alias("base_failed"), (~base_failed & (F.size("broken") == 0)).alias("kept"), "broken")
