@@ -3,10 +3,12 @@ one row per document, page or conversation."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.llm import decontaminate, mixing, rules, simhash, tokens
+from permitflow.llm import chat, decontaminate, line_quality, mixing, pages, repeats, rules, scoring, simhash, tokens, toxicity
 from permitflow.session import new_run_folder
 from permitflow.sources.tables import read_table
 
@@ -59,3 +61,51 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     base_failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          base_failed.alias("base_failed"), (~base_failed & (F.size("broken") == 0)).alias("kept"), "broken")
+
+
+def _scored(spark: SparkSession, root: str, fit: Callable, label: str, held_out: Column, sample: int) -> DataFrame:
+    docs = read_table(spark, root, "documents")
+    labels = read_table(spark, root, "labels").where(~held_out).select(F.col("doc_id").alias("id"), F.col(label).alias("label"))
+    model = fit(*scoring.labelled_sample(docs, labels, sample))
+    return (scoring.score_texts(docs, model).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_part(parts: int) -> Column:
+    """A fixed part number of every document, to set some aside from learning; 0 without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts, F.lit(0))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learnt from two thirds of the labels."""
+    return _scored(spark, root, line_quality.fit, "quality", document_part(3) == 1, 1600)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labels."""
+    return _scored(spark, root, toxicity.fit, "toxic", document_part(5) == 0, 2000)
+
+
+def page_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    found = pages.extract_text(read_table(spark, root, "pages").select("page_id", "url", "html"), "html")
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def chat_digest(turns: DataFrame) -> DataFrame:
+    """Write conversations as packed training text and digest what reading it back gives."""
+    path = f"{new_run_folder(turns.sparkSession, 'chats')}/packs"
+    chat.format_chats(turns).write.parquet(path)
+    found = chat.read_chats(turns.sparkSession.read.parquet(path))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = F.array_join("learnt", "")
+    return found.select(F.col("id").cast(turns.schema["conv_id"].dataType).alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"), F.char_length(learnt).cast("long").alias("loss_chars"),
+                        F.sha2(learnt, 256).alias("loss_sha256"), "formatted_chars")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 50-byte passages that an earlier one has."""
+    found = repeats.remove_repeats(read_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
