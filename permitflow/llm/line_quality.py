@@ -105,14 +105,21 @@ class LineModel:
         return sigmoid(self.slope * self.quality(texts) + self.offset)
 
 
-def fit(texts: list[bytes], labels: np.ndarray, steps: int = 80) -> LineModel:
-    """Fit the field by gradient ascent; each line starts with its document's label."""
-    parts = [line_features(run) for run in chunks(texts)]
+def fit(texts: list[bytes], labels: np.ndarray, steps: int = 150) -> LineModel:
+    """Fit the field by gradient ascent; each line takes its document's label.
+
+    Both labels count the same number of documents, evenly picked from the more frequent one.
+    """
+    few = min((labels == 0).sum(), (labels == 1).sum()) or len(labels)
+    even = np.sort(np.concatenate([own[np.linspace(0, len(own) - 1, min(few, len(own))).astype(int)]
+                                   for own in (np.flatnonzero(labels == 0), np.flatnonzero(labels == 1))]))
+    parts = [line_features(run) for run in chunks([texts[k] for k in even])]
     model = LineModel(np.zeros(3 * _OWN + 1), np.zeros((2, 2)))
     if parts:
         features, counts = np.vstack([p[0] for p in parts]), np.concatenate([p[2] for p in parts])
-        label = np.repeat(labels, counts)
-        same = np.array([[(np.maximum(counts - 1, 0) * (labels == 0)).sum(), 0], [0, (np.maximum(counts - 1, 0) * (labels == 1)).sum()]])
+        own = labels[even]
+        label = np.repeat(own, counts)
+        same = np.array([[(np.maximum(counts - 1, 0) * (own == 0)).sum(), 0], [0, (np.maximum(counts - 1, 0) * (own == 1)).sum()]])
         size = np.zeros(model.weights.size + 4)
         for step in range(steps):
             good, pairs = _marginals(features @ model.weights, counts, model.link)

@@ -76,3 +76,16 @@ def score_texts(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray],
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     return source.mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, score double")
+
+
+def keep_texts(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray], least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores at least ``least``."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [(t.as_py() or "").encode() for t in batch.column(at)]
+            scores = np.concatenate([np.zeros(0), *map(score, chunks(texts))])
+            yield batch.filter(pa.array(scores >= least))
+
+    return docs.mapInArrow(run, docs.schema)
