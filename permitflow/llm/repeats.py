@@ -140,27 +140,39 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
 
     ``spans`` are the maximal byte ranges covered by windows of ``length``
     bytes that also start in a document with a smaller id, ``kept`` the bytes
-    outside them. A null text is empty. Rows that share an id are one document
+    outside them. Exact copies of an earlier text go whole and take no part in the
+    comparison. A null text is empty. Rows that share an id are one document
     to this rule, so they lose nothing to each other, and rows without an id
     stay whole.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    # Every join below is an outer one on the same exchange, so texts are shuffled once.
     by_id = texts.repartition("id")
+    digest = F.sha2("text", 256)
+    whole = texts.where((F.octet_length("text") >= length) & F.col("id").isNotNull()).select("id", digest.alias("digest"))
+    copies = (whole.withColumn("least", F.min("id").over(Window.partitionBy("digest"))).where("least < id")
+              .groupBy("id").agg(F.collect_set("digest").alias("copied")))
+    copied = F.coalesce(F.array_contains("copied", digest), F.lit(False))
+    marked = by_id.join(copies, "id", "left").withColumn("copy", copied).select("id", "text", "copy")
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owner, text in zip(*batch.columns):
+            for owner, text, copy in zip(*batch.columns):
+                if copy.as_py() or not owner.is_valid:
+                    continue
                 if len(own := np.unique(window_hashes(text.as_py(), length))):
                     yield pa.RecordBatch.from_arrays([pa.array(own), pa.repeat(owner, len(own))], ["value", "id"])
 
     together = Window.partitionBy("value")
-    shared = (texts.where("id is not null").mapInArrow(hashes, "value long, id long")
+    shared = (marked.mapInArrow(hashes, "value long, id long")
               .withColumns({"least": F.min("id").over(together), "most": F.max("id").over(together)}).where("least < most")
               .groupBy("id").agg(F.collect_list("value").alias("shared")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owner, text, values in zip(*batch.columns):
+            for owner, text, copy, values in zip(*batch.columns):
+                if copy.as_py() or not values.is_valid:
+                    continue
                 text = text.as_py()
                 own = window_hashes(text, length)
                 first, count = stretches(own)
@@ -187,20 +199,20 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         if rows:
             yield flush()
 
-    pieces = by_id.join(shared, "id").select("id", "text", "shared").mapInArrow(cut, "value long, id long, first long, piece binary")
+    pieces = marked.join(shared, "id", "left").select("id", "text", "copy", "shared").mapInArrow(cut, "value long, id long, first long, piece binary")
     spans = (pieces.repartition("value").sortWithinPartitions("value").mapInArrow(compare, "id long, start long, end long")
              .groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for owner, text, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
-                ranges, kept, at = join_ranges(zip(starts or (), ends or ())), [], 0
+            for owner, text, copy, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
+                ranges, kept, at = join_ranges([(0, len(text))] if copy else zip(starts or (), ends or ())), [], 0
                 for r in ranges:
                     kept.append(text[at:r["start"]])
                     at = r["end"]
                 out.append({"id": owner, "n_bytes": len(text), "kept": b"".join([*kept, text[at:]]), "spans": ranges})
             yield pa.RecordBatch.from_pylist(out, _RESULT)
 
-    return by_id.join(spans, "id", "left").select("id", "text", "starts", "ends").mapInArrow(
+    return marked.join(spans, "id", "left").select("id", "text", "copy", "starts", "ends").mapInArrow(
         remove, "id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>")
