@@ -83,7 +83,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity score of every document, learnt from four fifths of the labels."""
-    return _scored(spark, root, toxicity.fit, "toxic", document_part(5) == 0, 2000)
+    return _scored(spark, root, toxicity.fit, "toxic", document_part(5) == 0, 3000)
 
 
 def page_text(spark: SparkSession, root: str) -> DataFrame:

@@ -45,13 +45,16 @@ def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[list[bytes]
         yield run
 
 
-def calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve from a value to the label, by Newton steps; both labels weigh the same."""
+def calibrate(values: np.ndarray, labels: np.ndarray, even: bool = True) -> tuple[float, float]:
+    """Slope and offset of a logistic curve from a value to the label, by Newton steps.
+
+    ``even`` gives both labels the same weight, however rare one is.
+    """
     if not len(values):
         return 0.0, 0.0
     middle, spread = values.mean(), values.std() or 1.0
     x = np.stack([(values - middle) / spread, np.ones(len(values))], 1)
-    share = np.clip(labels.mean(), 1 / (len(labels) + 1), len(labels) / (len(labels) + 1))
+    share = 0.5 if not even else np.clip(labels.mean(), 1 / (len(labels) + 1), len(labels) / (len(labels) + 1))
     weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share))
     w = np.zeros(2)
     for _ in range(30):

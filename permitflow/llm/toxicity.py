@@ -114,13 +114,18 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 3, steps: int = 60
         flat, begin = np.concatenate(spans), np.cumsum(lengths) - lengths
         used, place = np.unique(flat, return_inverse=True)
         own, wanted = vectors[used], np.eye(2)[np.array(target, int)]
+        size, softmax_size = np.full(own.shape, 1e-8), np.full(softmax.shape, 1e-8)
         for _ in range(steps):
             mean = np.add.reduceat(own[place], begin) / lengths[:, None]
             logits = mean @ softmax
             error = wanted - np.exp(logits - np.logaddexp(logits[:, :1], logits[:, 1:]))
             back = np.repeat(error @ softmax.T / lengths[:, None], lengths, axis=0)
-            softmax += 2.0 * (mean.T @ error / len(lengths) - 1e-4 * softmax)
-            own = own + 0.5 * np.stack([np.bincount(place, back[:, d], len(used)) for d in range(_DIM)], 1)
+            step = mean.T @ error / len(lengths) - 1e-4 * softmax
+            softmax_size += step**2
+            softmax += 0.05 * step / np.sqrt(softmax_size)
+            step = np.stack([np.bincount(place, back[:, d], len(used)) for d in range(_DIM)], 1) / len(lengths) - 1e-6 * own
+            size += step**2
+            own += 0.05 * step / np.sqrt(size)
         vectors[used] = own
         weight = vectors @ (softmax[:, 1] - softmax[:, 0])
     model = ToxicityModel(weight.astype(np.float32), 1.0, 0.0)
