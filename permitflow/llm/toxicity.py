@@ -130,5 +130,5 @@ def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 3, steps: int = 60
         weight = vectors @ (softmax[:, 1] - softmax[:, 0])
     model = ToxicityModel(weight.astype(np.float32), 1.0, 0.0)
     best = np.concatenate([np.zeros(0), *(_best(run, model.weight)[0] for run in chunks(texts))])
-    model.slope, model.offset = calibrate(best, labels)
+    model.slope, model.offset = calibrate(best, labels, even=False)
     return model
