@@ -15,7 +15,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     time; binding it keeps the expression tree linear in size.
     """
     return F.get(F.transform(F.array(value), body), 0)
-
-
-def let2(a: Column, b: Column, body: Callable[[Column, Column], Column]) -> Column:
-    return let(F.struct(a.alias("a"), b.alias("b")), lambda v: body(v["a"], v["b"]))

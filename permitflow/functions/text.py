@@ -79,13 +79,30 @@ def report_name(path: str | Column) -> Column:
     return F.regexp_replace(base, r"\.[^.]*$", "")
 
 
+# Spreadsheet day serial of 9999-12-31.
+LAST_SERIAL = 2958465
+
+
 def spreadsheet_serial_to_timestamp(text: str | Column) -> Column:
-    """An integer day count after 1899-12-30, as a timestamp without zone."""
+    """An integer day count after 1899-12-30, as a timestamp without zone;
+    null for days after the year 9999, which no date can name."""
     t = col(text)
-    days = F.when(t.rlike(r"^[0-9]{1,7}$"), t.try_cast("int"))
+    days = F.when(t.rlike("^[0-9]+$"), t.try_cast("int"))
+    days = F.when(days <= LAST_SERIAL, days)
     return F.date_add(F.lit(SPREADSHEET_EPOCH).cast("date"), days).cast("timestamp_ntz")
 
 
+def parse_clock_time(text: Column, fmt: str) -> Column:
+    """The clock time a text shows, as ``timestamp_ntz``; null if ``fmt`` doesn't fit.
+
+    It is read as UTC and rebuilt from its seconds, so hours that daylight
+    saving skips or repeats in the session's time zone stay as written.
+    """
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{fmt} X"))
+    seconds = F.make_dt_interval(secs=F.unix_seconds(instant).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + seconds
+
+
 def parse_timestamp(text: str | Column, formats: Iterable[str],
                     serials: bool = True) -> Column:
     """First format that parses the text, as ``timestamp_ntz``; else null.
@@ -94,7 +111,7 @@ def parse_timestamp(text: str | Column, formats: Iterable[str],
     is true a bare integer is read as a spreadsheet day serial.
     """
     t = col(text)
-    parsed = [F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
+    parsed = [parse_clock_time(t, fmt) for fmt in formats]
     if serials:
         parsed.append(spreadsheet_serial_to_timestamp(t))
     return F.coalesce(*parsed)

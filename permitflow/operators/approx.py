@@ -1,4 +1,4 @@
-"""Distinct-count estimates with a guaranteed relative error."""
+"""Distinct-count estimates."""
 
 from __future__ import annotations
 
@@ -8,31 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimate(df: DataFrame, groups: Sequence[str], value: str, name: str,
-                      rsd: float = 0.01, exact_below: int = 50_000) -> DataFrame:
-    """Estimated distinct ``value`` per group.
+def distinct_estimate(df: DataFrame, groups: Sequence[str], value: str, name: str, precision: int = 16) -> DataFrame:
+    """Estimated distinct ``value`` per group; nulls are not counted.
 
-    HyperLogLog++ (``approx_count_distinct``) gives every group's estimate
-    with a fixed-size sketch per group. Its error is relative, and on a
-    group of a few dozen values a single collision already exceeds a few
-    percent, so groups estimated below ``exact_below`` are counted exactly
-    with a two-level distinct aggregation restricted to those groups; their
-    size bounds that work. Nulls are not counted.
+    Every group, small or large, is counted by one HyperLogLog sketch of
+    ``2 ** precision`` registers, merged from partial sketches of each
+    partition. At 16 the standard error is about 0.4 %; groups of up to a few
+    thousand values come out exact but for hash collisions.
     """
-    keys = list(groups)
-    vals = df.where(F.col(value).isNotNull())
-    est = vals.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*[F.col(k).alias(f"_s_{k}") for k in keys])
-    cond = _all([F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys])
-    exact = (vals.join(small, cond, "left_semi").select(*keys, value).distinct()
-             .groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact")))
-    joined = est.join(exact.select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_exact"),
-                      _all([F.col(k).eqNullSafe(F.col(f"_e_{k}")) for k in keys]), "left")
-    return joined.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(name))
-
-
-def _all(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+    return (df.where(F.col(value).isNotNull()).groupBy(*groups)
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, precision)).cast("double").alias(name)))

@@ -104,13 +104,14 @@ class MixedYearReport(ValueError):
     """A report spans more or fewer than one calendar year."""
 
 
-def assert_single_year(report: DataFrame) -> None:
+def assert_single_year(report: DataFrame, stored_at: str = "the single-year check") -> None:
     """Raise when any file of a single-year check spans other than one year.
 
-    Only the offending file names reach the driver."""
-    bad = [r["src_file"] for r in report.where(~F.col("single_year")).select("src_file").limit(20).collect()]
+    The error counts the files and names where the check lists them all."""
+    bad = report.where(~F.col("single_year")).count()
     if bad:
-        raise MixedYearReport(f"reports not covering exactly one year: {bad}")
+        raise MixedYearReport(f"{bad} reports do not cover exactly one year; "
+                              f"{stored_at} lists them with single_year false")
 
 
 def city_rejects(lines: DataFrame, codes: list[str] | None = None) -> DataFrame:

@@ -26,8 +26,13 @@ def first_non_null_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[s
 
 def representative_row(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                        values: Sequence[str]) -> DataFrame:
-    """One row per key: the values of the key's row with the smallest ``order``."""
-    ordering = F.struct(*[c.alias(f"o{i}") for i, c in enumerate(order)])
+    """One row per key: the values of the key's row with the smallest ``order``.
+
+    Rows equal in ``order`` are told apart by the values themselves, nulls
+    last, so the pick never depends on how rows are spread over tasks.
+    """
+    ties = [c for v in values for c in (F.col(v).isNull(), F.col(v))]
+    ordering = F.struct(*[c.alias(f"o{i}") for i, c in enumerate([*order, *ties])])
     picked = F.min_by(F.struct(*[F.col(v) for v in values]), ordering).alias("_rep")
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_rep.{v}").alias(v) for v in values])
 

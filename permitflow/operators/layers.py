@@ -11,11 +11,6 @@ from permitflow.functions.geometry import interior_point, polygon_area
 from permitflow.operators.spatial import locations_in_polygons
 
 
-def parcel_area(parcels: DataFrame) -> DataFrame:
-    """Parcels with ``area`` in square feet (holes subtracted)."""
-    return parcels.withColumn("area", polygon_area("geometry"))
-
-
 def parcel_acres(parcels: DataFrame) -> DataFrame:
     """Planar area of every parcel feature in acres."""
     return (parcels.select("objectid", "parcelid", "geocode",

@@ -67,10 +67,16 @@ def header_map(grid: DataFrame, header_row: int = HEADER_ROW, renames: dict | No
 
 
 def promote_header(grid: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
-    """Data rows as (src_file, src_row, column, value) at kept positions."""
-    cells = _cells(accepted_workbooks(grid).where(F.col("src_row") > header_row))
-    names = header_map(grid, header_row, HEADER_RENAMES)
-    return cells.join(names, ["src_file", "position"]).select("src_file", "src_row", "column", "value")
+    """Data rows as (src_file, src_row, column, value) at kept positions.
+
+    A row that ends before the sheet's last column has nulls there.
+    """
+    layout = (header_map(grid, header_row, HEADER_RENAMES).groupBy("src_file")
+              .agg(F.collect_list(F.struct("position", "column")).alias("_layout")))
+    rows = accepted_workbooks(grid).where(F.col("src_row") > header_row).join(layout, "src_file")
+    return (rows.select("src_file", "src_row", "cells", F.explode("_layout").alias("_at"))
+            .select("src_file", "src_row", F.col("_at.column").alias("column"),
+                    F.get("cells", F.col("_at.position") - 1).alias("value")))
 
 
 def city_sheet_lines(grid: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:

@@ -161,10 +161,3 @@ def intersecting_pairs(polygons: DataFrame, key: str, geometry: str = "geometry"
                       & (F.col("ba.miny") <= F.col("bb.maxy")) & (F.col("bb.miny") <= F.col("ba.maxy"))
                       & (F.col("_cx") == F.floor(ox / s)) & (F.col("_cy") == F.floor(oy / s)))
     return cand.where(polygons_intersect("ga", "gb")).select("a", "b")
-
-
-def smallest_name_per_point_owner(joined: DataFrame, owner: Sequence[str], name: str = "name") -> DataFrame:
-    """For each owner (e.g. a permit), the smallest non-null region name among
-    the regions its points fall in."""
-    return (joined.where(F.col(name).isNotNull()).groupBy(*owner)
-            .agg(F.min(name).alias(name)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from permitflow.operators import clean, summary
+from permitflow.session import materialize
 from permitflow.sources.tables import read_table
 
 
@@ -60,7 +61,10 @@ def jurisdiction_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary.reconcile_summary(jurisdiction_summary(spark, root))
+    """Whether the classes of each year add up, with a warning for every year they don't."""
+    checked = materialize(summary.reconcile_summary(jurisdiction_summary(spark, root)))
+    summary.warn_unbalanced(checked)
+    return checked
 
 
 def monthly_new_units(spark: SparkSession, root: str) -> DataFrame:
@@ -79,14 +83,14 @@ def monthly_new_units(spark: SparkSession, root: str) -> DataFrame:
                  F.coalesce(F.sum(F.when(d >= 3, d)), F.lit(0)).cast("bigint").alias("multi_units")))
 
 
-def approx_distinct_addresses(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct normalized permit addresses per year (HyperLogLog++)."""
+def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct normalized permit addresses per year (HyperLogLog)."""
     from permitflow.functions.text import normalize_spaces
     permits = clean_city_report(spark, root)
     addr = normalize_spaces("address")
     from permitflow.operators.approx import distinct_estimate
     df = permits.where(F.col("year").isNotNull()).withColumn("_a", F.when(addr != "", addr))
-    return distinct_estimate(df, ["year"], "_a", "est_addresses", rsd)
+    return distinct_estimate(df, ["year"], "_a", "est_addresses")
 
 
 def tag_report_files(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from permitflow.operators import density as dens
 from permitflow.operators import layers, locate, overrides
 from permitflow.plans.cleaning import clean_city_report
-from permitflow.session import materialize
 from permitflow.sources.tables import read_table
 
 
@@ -110,13 +109,6 @@ def summarize_density_table(spark: SparkSession, root: str) -> DataFrame:
     return summarize(permit_density(spark, root))
 
 
-def process_city_three_tiers(spark: SparkSession, root: str) -> DataFrame:
-    """Density from the first three locating tiers, without overrides."""
-    parcels, addrs = _layers(spark, root)
-    located = materialize(locate.locate(clean_city_report(spark, root), parcels, addrs, tiers=locate.THREE_TIERS))
-    return dens.permit_density(located, parcels).drop("n_parcels")
-
-
 def override_effects(spark: SparkSession, root: str) -> DataFrame:
     """What the manual corrections change for every listed permit."""
     from permitflow.operators.quality import override_effects as effects

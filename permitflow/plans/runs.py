@@ -14,19 +14,19 @@ writes each stage below an output folder:
 
 Partitioned tables are rewritten only for the years computed, and the
 summary keeps the time of rows whose values did not change, so a rerun
-leaves identical stored data. Each stage is read back from storage, which
-also cuts lineage: a lost executor recomputes from the last written stage.
+leaves identical stored data. Stages are checkpointed before they are
+written: a run goes on with its own rows only, not with years that an earlier
+run left in the folder, and a lost executor recomputes from the last stage.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
 from permitflow.operators import clean, county, density, locate, overrides, summary
-from permitflow.session import new_run_folder
+from permitflow.session import materialize, new_run_folder
 from permitflow.sources import sinks
 from permitflow.sources.tables import read_table
 
@@ -47,11 +47,21 @@ def corrected_permits(spark: SparkSession, root: str) -> DataFrame:
     return overrides.apply_overrides(cleaned, read_table(spark, root, "overrides"))
 
 
-def merge_summary(spark: SparkSession, root: str, run_time: _dt.datetime | None = None) -> DataFrame:
-    """The stored summary with this run's city and county rows upserted."""
-    new = city_year_summary(corrected_permits(spark, root)).drop("balanced").unionByName(
-        county_year_summary(spark, root))
-    return summary.merge_summary(read_table(spark, root, "prior_summary"), new, run_time)
+def stored_summary(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """The summary kept in ``store``, or the earlier one of the data folder before the first run."""
+    stored = sinks.read_versioned(spark, store)
+    return read_table(spark, root, "prior_summary") if stored is None else stored
+
+
+def merge_summary(spark: SparkSession, root: str, out: str | None = None,
+                  run_time: _dt.datetime | None = None) -> DataFrame:
+    """Upsert this run's city and county rows into the stored summary,
+    replace it atomically and return it."""
+    store = f"{(out or new_run_folder(spark, 'summary')).rstrip('/')}/summary"
+    new = materialize(city_year_summary(corrected_permits(spark, root)).drop("balanced").unionByName(
+        county_year_summary(spark, root)))
+    sinks.write_versioned(summary.merge_summary(stored_summary(spark, root, store), new, run_time), store)
+    return sinks.read_versioned(spark, store)
 
 
 def process_city_year(spark: SparkSession, root: str, out: str | None = None,
@@ -63,33 +73,27 @@ def process_city_year(spark: SparkSession, root: str, out: str | None = None,
     year_check = clean.check_single_year(lines)
     sinks.save_table(year_check, f"{out}/single_year")
     if strict:
-        clean.assert_single_year(spark.read.parquet(f"{out}/single_year"))
+        clean.assert_single_year(spark.read.parquet(f"{out}/single_year"), f"{out}/single_year")
 
-    sinks.save_table(clean.clean_city(lines), f"{out}/cleaned", ["year"])
-    cleaned = spark.read.parquet(f"{out}/cleaned")
+    cleaned = materialize(clean.clean_city(lines))
+    sinks.save_table(cleaned, f"{out}/cleaned", ["year"])
 
     ov = read_table(spark, root, "overrides")
     sinks.save_table(overrides.rejected_overrides(ov), f"{out}/rejected_overrides")
     fixed = overrides.apply_overrides(cleaned, ov)
 
     parcels, addrs = read_table(spark, root, "parcels"), read_table(spark, root, "addrs")
-    sinks.save_table(locate.locate(fixed, parcels, addrs), f"{out}/located", ["year"])
-    located = spark.read.parquet(f"{out}/located")
+    located = materialize(locate.locate(fixed, parcels, addrs))
+    sinks.save_table(located, f"{out}/located", ["year"])
 
     sinks.save_table(locate.unlocated(located), f"{out}/unlocated")
     sinks.save_table(density.permit_density(located, parcels), f"{out}/density", ["year"])
 
-    city = city_year_summary(located.drop("notes", "x", "y"))
+    city = materialize(city_year_summary(located))
     new = city.drop("balanced").unionByName(county_year_summary(spark, root))
-    stored = sinks.read_versioned(spark, f"{out}/summary")
-    if stored is None:
-        stored = read_table(spark, root, "prior_summary")
-    merged = summary.merge_summary(stored, new, run_time, keep_unchanged_time=True)
+    merged = summary.merge_summary(stored_summary(spark, root, f"{out}/summary"), new, run_time, keep_unchanged_time=True)
     sinks.write_versioned(merged, f"{out}/summary")
-
-    for row in summary.unbalanced_rows(summary.reconcile_summary(city)):
-        warnings.warn(f"summary {row['jurisdiction']} {row['year']} does not balance: "
-                      f"{row['tot_dwellings']} vs {row['class_sum']}", stacklevel=2)
+    summary.warn_unbalanced(summary.reconcile_summary(city))
     return city.select(*summary.SUMMARY_COLUMNS, "balanced")
 
 
@@ -97,10 +101,11 @@ def process_city_three_tiers(spark: SparkSession, root: str, out: str | None = N
     """The original three-tier run: stores cleaned permits, the unlocated list
     and the density table, and returns the density table."""
     out = (out or new_run_folder(spark, "three-tier-run")).rstrip("/")
-    sinks.save_table(clean.clean_city(read_table(spark, root, "city_permits")), f"{out}/cleaned", ["year"])
-    cleaned = spark.read.parquet(f"{out}/cleaned")
+    cleaned = materialize(clean.clean_city(read_table(spark, root, "city_permits")))
+    sinks.save_table(cleaned, f"{out}/cleaned", ["year"])
     parcels, addrs = read_table(spark, root, "parcels"), read_table(spark, root, "addrs")
-    located = locate.locate(cleaned, parcels, addrs, tiers=locate.THREE_TIERS)
+    located = materialize(locate.locate(cleaned, parcels, addrs, tiers=locate.THREE_TIERS))
     sinks.save_table(locate.unlocated(located), f"{out}/unlocated")
-    sinks.save_table(density.permit_density(located, parcels).drop("n_parcels"), f"{out}/density", ["year"])
-    return spark.read.parquet(f"{out}/density")
+    table = materialize(density.permit_density(located, parcels).drop("n_parcels"))
+    sinks.save_table(table, f"{out}/density", ["year"])
+    return table

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,10 +56,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's outputs."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):

@@ -5,12 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# City report lines read from delimited text: every field is text, so no
-# value is ever re-typed (a geocode keeps its leading zero).
-CITY_LINE_TEXT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in [
-    "src_file", "src_row", "permit_number", "geocode", "address", "subtype", "number_of_dwellings",
-    "permit_issued_date", "construction_type", "valuation", "contractor", "work_description"]])
-
 CLEAN_PERMIT_SCHEMA = T.StructType([
     T.StructField("permit_number", T.StringType()), T.StructField("geocode", T.StringType()),
     T.StructField("permit_type", T.StringType()), T.StructField("dwellings", T.IntegerType()),
@@ -21,16 +15,6 @@ CLEAN_PERMIT_SCHEMA = T.StructType([
 OVERRIDE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in ["permit_number", "address", "geocode"]])
 
 
-def read_city_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """City report lines from CSV with a header, all fields as text."""
-    from pyspark.sql import functions as F
-    df = spark.read.schema(CITY_LINE_TEXT_SCHEMA).option("header", True).csv(path)
-    return df.withColumns({
-        "src_row": F.col("src_row").try_cast("int"),
-        "permit_issued_date": F.try_to_timestamp("permit_issued_date").cast("timestamp_ntz"),
-    })
-
-
 def read_permits(spark: SparkSession, path: str) -> DataFrame:
     """Cleaned permits written by ``write_csv_by``; types fixed, never inferred."""
     return (spark.read.schema(CLEAN_PERMIT_SCHEMA).option("header", True)

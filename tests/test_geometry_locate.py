@@ -219,11 +219,12 @@ def test_approx_distinct_permits_within_bound(spark, sf01):
         assert abs(est[k] - n) <= 0.05 * n
 
 
-def test_distinct_estimate_large_group_uses_sketch(spark):
+@pytest.mark.parametrize("size", [1, 7, 400, 20_000, 100_000])
+def test_distinct_estimate_is_close_at_every_size(spark, size):
     from permitflow.operators.approx import distinct_estimate
-    df = spark.range(200_000).select((F.col("id") % 2).alias("g"), F.col("id").cast("string").alias("v"))
-    got = {r.g: r.n for r in distinct_estimate(df, ["g"], "v", "n", exact_below=1000).collect()}
-    assert all(abs(n - 100_000) <= 3_000 for n in got.values())
+    df = spark.range(2 * size).select((F.col("id") % 2).alias("g"), F.col("id").cast("string").alias("v"))
+    got = {r.g: r.n for r in distinct_estimate(df.union(df), ["g"], "v", "n").collect()}
+    assert len(got) == 2 and all(abs(n - size) <= 0.02 * size for n in got.values())
 
 
 def test_duac_quantiles_bracket_targets(spark, sf01):
