@@ -1,8 +1,8 @@
 """Streaming jobs over a permit data folder.
 
-The table file of the data folder is read as a stream of arriving files
-(``<table>.parquet`` matched inside the folder), processed with an
-available-now trigger, and the maintained table is returned.
+A table of the data folder, one file or a folder of part files, is read as a
+stream of arriving files, processed with an available-now trigger, and the
+maintained table is returned.
 """
 
 from __future__ import annotations
@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from permitflow.session import new_run_folder
-from permitflow.sources.tables import read_table
+from permitflow.sources.tables import read_table, table_path
 from permitflow.streaming import appends, city
 
 
+def _arriving(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table as a stream. The path is given as a pattern (its last letter in
+    brackets), since by a plain path a stream reads folders only."""
+    path = table_path(root, name)
+    return spark.readStream.schema(read_table(spark, root, name).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    schema = read_table(spark, root, "city_permits").schema
-    return city.read_line_stream(spark, root, schema, "city_permits.parquet")
+    return _arriving(spark, root, "city_permits")
 
 
 def stream_clean_city(spark: SparkSession, root: str) -> DataFrame:
@@ -45,6 +51,5 @@ def stream_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_clean_county(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_folder(spark, "stream-clean-county")
-    schema = read_table(spark, root, "county_permits").schema
-    rows = appends.cleaned_county_rows(appends.read_stream(spark, root, schema, "county_permits.parquet"))
+    rows = appends.cleaned_county_rows(_arriving(spark, root, "county_permits"))
     return appends.run_append(spark, rows, f"{out}/cleaned", f"{out}/_checkpoint")

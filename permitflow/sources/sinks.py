@@ -169,7 +169,8 @@ class BucketedTable:
         kept = current.join(replaced.select(*[F.col(k).alias(f"_r_{k}") for k in self.keys]), cond, "left_anti")
         version = f"v-{uuid.uuid4().hex[:12]}"
         merged = kept.unionByName(ch)
-        merged.repartition(len(touched), "_bucket").write.partitionBy("_bucket").parquet(f"{self.store}/{version}")
+        # Rebalancing splits a large bucket over several tasks and files.
+        merged.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(f"{self.store}/{version}")
         fs, _, jvm = _fs(self.spark, self.store)
         manifest = self.manifest()
         for b in touched:

@@ -98,23 +98,20 @@ def make_batch_writer(spark: SparkSession, tables: CityTables, maintain: Iterabl
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changes = _finish(batch).persist()
-        prior_rows = None
         if "summary" in maintain:
-            # Rows these keys had before the batch; their years may lose a permit.
-            touched = [r["_b"] for r in changes.select(cleaned._bucket().alias("_b")).distinct().collect()]
-            prior_rows = _key_join(cleaned.read(changes.schema, touched), changes, "left_semi").persist()
-            prior_rows.count()
+            # Written before the cleaned rows, so that a batch repeated after a
+            # stop still finds the years which its permits leave.
+            stored = cleaned.read(changes.schema)
+            years = (_key_join(stored, changes, "left_semi").select("year")
+                     .unionByName(changes.select("year")).distinct().persist())
+            after = _key_join(stored, changes, "left_anti").unionByName(changes)
+            fresh = summary.jurisdiction_summary(_year_join(after, years, "left_semi"), "city")
+            prev_summary = _current(spark, tables.summary, spark.createDataFrame([], fresh.schema))
+            sinks.write_versioned(_year_join(prev_summary, years, "left_anti").unionByName(fresh), tables.summary)
+            years.unpersist()
         cleaned.upsert(changes)
         table = cleaned.read(changes.schema)
 
-        if "summary" in maintain:
-            years = changes.select("year").unionByName(prior_rows.select("year"))
-            fresh = summary.jurisdiction_summary(_year_join(table, years, "left_semi").drop("_y"), "city")
-            prev_summary = _current(spark, tables.summary, spark.createDataFrame([], fresh.schema))
-            sinks.write_versioned(_year_join(prev_summary, years, "left_anti").drop("_y").unionByName(fresh),
-                                  tables.summary)
-            prior_rows.unpersist()
-
         if "unlocated" in maintain:
             geocodes = changes.where(F.col("geocode").isNotNull()).select(F.col("geocode").alias("_g")).distinct()
             by_geocode = table.join(geocodes, F.col("geocode") == F.col("_g"), "left_semi")
