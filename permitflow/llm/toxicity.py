@@ -1,10 +1,10 @@
 """Toxicity from character n-grams.
 
-Every n-gram of a word has a vector. The vectors of a short span of words are
-averaged and a linear softmax tells toxic spans from others, so a misspelt
-word scores like the words it shares n-grams with. Labels belong to whole
-documents: in training the most toxic span of a document stands for it, and
-vectors and softmax are fitted together on those spans.
+Every n-gram of a word has a weight, and the weights are averaged over the whole
+text, so both a few insults and a tone spread thinly over a long text count, in
+any language, and a misspelt word scores like the words it shares n-grams with.
+With two classes, averaged vectors under a linear softmax come to just that: a
+vector only ever acts through one number, what it adds to the log odds.
 """
 
 from __future__ import annotations
@@ -13,13 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from permitflow.llm.scoring import calibrate, chunks, sigmoid
+from permitflow.llm.scoring import sigmoid
 
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _BUCKETS = 1 << 17
 _GRAMS = (3, 4, 5, 6)
-_SPAN = 3
-_DIM = 8
+_SMOOTH = 20  # words added to every text's length, so that one word says little about a very short text
+_SURE = 6.0  # standard errors by which an n-gram must be commoner in toxic texts to get a weight
+_RIDGE = 10.0
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -39,96 +40,68 @@ def _grams(data: np.ndarray):
             yield (code * np.uint32(2654435769)) >> np.uint32(15), inside
 
 
-def _spans(data: np.ndarray, starts: np.ndarray, weight: np.ndarray):
-    """Mean n-gram weight of the span at every word, with its byte range and text."""
-    total, count = np.zeros(len(data) + 1), np.zeros(len(data) + 1)
-    for bucket, inside in _grams(data):
-        total[1:len(bucket) + 1] += np.where(inside, weight[bucket], 0)
-        count[1:len(bucket) + 1] += inside
-    total, count = np.cumsum(total), np.cumsum(count)
-    letter = data != 32
-    first = np.flatnonzero(letter[1:] & ~letter[:-1]) + 1
-    last = np.flatnonzero(letter[:-1] & ~letter[1:]) + 1
-    text = np.searchsorted(starts, first, "right") - 1
-    final = np.searchsorted(text, text, "right") - 1
-    end = last[np.minimum(np.arange(len(first)) + _SPAN - 1, final)]
-    return (total[end] - total[first - 1]) / np.maximum(count[end] - count[first - 1], 1), first - 1, end, text
-
-
-def _best(texts: list[bytes], weight: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The highest span of every text, and its n-gram buckets; -10 without words."""
-    data, starts = _joined(texts)
-    scores, first, end, text = _spans(data, starts, weight)
-    best, grams = np.full(len(texts), -10.0), [np.zeros(0, np.int64)] * len(texts)
-    order = np.lexsort((-scores, text))
-    lead = order[np.flatnonzero(np.diff(text[order], prepend=-1))]
-    for k in lead:
-        best[text[k]] = scores[k]
-        found = [bucket[inside] for bucket, inside in _grams(np.append(data[first[k]:end[k] + 1], np.full(6, 32, np.uint8)))]
-        grams[text[k]] = np.concatenate(found).astype(np.int64)
-    return best, grams
+def _lengths(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Smoothed number of words of every text."""
+    first = np.append(False, (data[1:] != 32) & (data[:-1] == 32))
+    return np.add.reduceat(first, starts[:-1], dtype=np.int64) + _SMOOTH
+
+
+def _shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of a text and how often each occurs per word."""
+    data, starts = _joined([text])
+    found, count = np.unique(np.concatenate([bucket[inside] for bucket, inside in _grams(data)]), return_counts=True)
+    return found, count / _lengths(data, starts)
 
 
 @dataclass
 class ToxicityModel:
-    weight: np.ndarray  # what each n-gram's vector adds to the log odds of a span
-    slope: float
+    weight: np.ndarray  # what an n-gram adds to the log odds if it occurs once per word
     offset: float
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
         """Chance that each text is toxic."""
+        if not texts:
+            return np.zeros(0)
         data, starts = _joined(texts)
-        scores, _, _, text = _spans(data, starts, self.weight)
-        best = np.full(len(texts), -10.0)
-        lead = np.flatnonzero(np.diff(text, prepend=-1))
-        if len(lead):
-            best[text[lead]] = np.maximum.reduceat(scores, lead)
-        return sigmoid(self.slope * best + self.offset)
+        total = np.zeros(len(data))
+        for bucket, inside in _grams(data):
+            total[:len(bucket)] += np.where(inside, self.weight[bucket], 0)
+        return sigmoid(np.add.reduceat(total, starts[:-1]) / _lengths(data, starts) + self.offset)
 
 
-def fit(texts: list[bytes], labels: np.ndarray, rounds: int = 3, steps: int = 60) -> ToxicityModel:
-    """Fit vectors and softmax on labelled texts (1: toxic).
+def fit(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
+    """Fit the weights on labelled texts (1: toxic).
 
-    The first spans are chosen by how much more often their n-grams occur in
-    toxic texts; later rounds choose them with the fitted vectors.
+    Only n-grams that are commoner in toxic texts by more than chance get one;
+    a ridge-penalised logistic regression, solved by Newton steps, sets them.
     """
-    seen = np.full((2, _BUCKETS), 3.0)
-    for run, own in zip(chunks(texts, 1), labels):
-        for bucket in (np.unique(np.concatenate([b[i] for b, i in _grams(_joined(run)[0])])),):
-            seen[int(own), bucket] += 1
-    sizes = np.array([(labels == 0).sum(), (labels == 1).sum()]) + 6.0
-    weight = np.log(seen[1] / sizes[1]) - np.log(seen[0] / sizes[0])
-    rng = np.random.default_rng(0)
-    vectors = rng.normal(0, 0.01, (_BUCKETS, _DIM))
-    vectors[:, 0] += weight
-    softmax = np.zeros((_DIM, 2))
-    softmax[0] = -0.5, 0.5
-    spans: list[np.ndarray] = []
-    target: list[float] = []
-    for _ in range(rounds if len(texts) else 0):
-        for at in range(0, len(texts), 200):
-            own = _best(texts[at:at + 200], weight)[1]
-            spans += [g for g in own if len(g)]
-            target += [y for g, y in zip(own, labels[at:at + 200]) if len(g)]
-        lengths = np.array([len(s) for s in spans])
-        flat, begin = np.concatenate(spans), np.cumsum(lengths) - lengths
-        used, place = np.unique(flat, return_inverse=True)
-        own, wanted = vectors[used], np.eye(2)[np.array(target, int)]
-        size, softmax_size = np.full(own.shape, 1e-8), np.full(softmax.shape, 1e-8)
-        for _ in range(steps):
-            mean = np.add.reduceat(own[place], begin) / lengths[:, None]
-            logits = mean @ softmax
-            error = wanted - np.exp(logits - np.logaddexp(logits[:, :1], logits[:, 1:]))
-            back = np.repeat(error @ softmax.T / lengths[:, None], lengths, axis=0)
-            step = mean.T @ error / len(lengths) - 1e-4 * softmax
-            softmax_size += step**2
-            softmax += 0.05 * step / np.sqrt(softmax_size)
-            step = np.stack([np.bincount(place, back[:, d], len(used)) for d in range(_DIM)], 1) / len(lengths) - 1e-6 * own
-            size += step**2
-            own += 0.05 * step / np.sqrt(size)
-        vectors[used] = own
-        weight = vectors @ (softmax[:, 1] - softmax[:, 0])
-    model = ToxicityModel(weight.astype(np.float32), 1.0, 0.0)
-    best = np.concatenate([np.zeros(0), *(_best(run, model.weight)[0] for run in chunks(texts))])
-    model.slope, model.offset = calibrate(best, labels, even=False)
-    return model
+    weight = np.zeros(_BUCKETS)
+    if not len(texts):
+        return ToxicityModel(weight, 0.0)
+    sums, squares = np.zeros((2, _BUCKETS)), np.zeros(_BUCKETS)
+    for text, own in zip(texts, labels.astype(int)):
+        found, share = _shares(text)
+        sums[own, found] += share
+        squares[found] += share**2
+    sizes = np.maximum([(labels == 0).sum(), (labels == 1).sum()], 1)
+    clean, toxic = sums / sizes[:, None]
+    spread = squares / len(texts) - (sums.sum(0) / len(texts))**2
+    used = np.flatnonzero(toxic - clean > _SURE * np.sqrt(np.maximum(spread, 0) * (1 / sizes).sum() + 1e-12))
+    column = np.full(_BUCKETS, -1)
+    column[used] = np.arange(len(used))
+    x = np.zeros((len(texts), len(used) + 1))
+    for row, text in zip(x, texts):
+        found, share = _shares(text)
+        row[column[found[column[found] >= 0]]] = share[column[found] >= 0]
+    middle, scale = x[:, :-1].mean(0), x[:, :-1].std(0) + 1e-9
+    x[:, :-1] = (x[:, :-1] - middle) / scale
+    x[:, -1] = 1
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = sigmoid(x @ w)
+        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + _RIDGE * np.eye(len(w)), x.T @ (labels - p) - _RIDGE * w)
+        w += step
+        if np.abs(step).max() < 1e-6:
+            break
+    weight[used] = w[:-1] / scale
+    return ToxicityModel(weight, float(w[-1] - middle @ weight[used]))

@@ -18,10 +18,11 @@ def test_held_out_accuracy(spark, data_root, module, label, sample, least):
     held = labels.where("id % 3 = 0")
     got = score_texts(docs.join(held.select(F.col("id").alias("doc_id")), "doc_id"), model).join(held, "id").collect()
     english = {r.doc_id for r in docs.where("lang = 'en'").select("doc_id").collect()}
-    for value in (0, 1):
-        # Toxic words mark only the English documents of this table: in the other
-        # languages nothing in a toxic text tells it from a clean one.
-        rows = [r for r in got if r.label == value and (label == "quality" or value == 0 or r.id in english)]
+    everywhere = lambda r: True
+    groups = [(0, everywhere), (1, everywhere)] if label == "quality" else [
+        (0, everywhere), (1, lambda r: r.id in english), (1, lambda r: r.id not in english)]
+    for value, belongs in groups:
+        rows = [r for r in got if r.label == value and belongs(r)]
         assert np.mean([(r.score >= 0.5) == value for r in rows]) >= (least if len(rows) > 100 else 0.9)
     odd = spark.createDataFrame([(None, None, "x"), (1, "", "x"), (1, "", "x"), (2, "\n \n", None), (3, "w " * 200_000, "x"), (4, "x\n" * 20_000, "x")],
                                 "doc_id long, text string, score string")
@@ -32,3 +33,14 @@ def test_held_out_accuracy(spark, data_root, module, label, sample, least):
 def test_nothing_to_learn_from(module):
     model = module.fit([], np.zeros(0))
     assert model([b"a b", b""]).tolist() == [0.5, 0.5]
+
+
+def test_toxic_tone_spread_over_a_text():
+    rng = np.random.default_rng(5)
+    # Made-up words: toxic texts differ only in how often words begin with "grulm".
+    words = ["".join(rng.choice(list("abdegilmnorstu"), 6)) for _ in range(3000)]
+    marked = lambda share: " ".join("grulm" + w[:3] if rng.random() < share else w for w in rng.choice(words, 600)).encode()
+    labels = np.arange(600) % 4 == 0
+    model = toxicity.fit([marked(0.03 if toxic else 0.003) for toxic in labels], labels.astype(float))
+    assert np.mean(model([marked(0.03) for _ in range(100)]) >= 0.5) > 0.95
+    assert np.mean(model([marked(0.003) for _ in range(100)]) < 0.5) > 0.95
