@@ -3,8 +3,8 @@
 A passage is ``length`` bytes. Every such window of a text belongs to the
 smallest hash among the short byte strings inside it, so equal windows always
 meet under the same hash. Only stretches under hashes that several documents
-have are compared: a suffix array over their bytes, built by induced sorting,
-puts equal windows side by side.
+have are compared, each different one once: a suffix array over their bytes,
+built by induced sorting, puts equal windows side by side.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from permitflow.llm.decontaminate import join_ranges
 
 _GRAM = 16
 _LOAD = 4 << 20
-_RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()),
-                     ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
+_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_FOUND = pa.schema([("digest", pa.binary()), ("least", pa.int64()), ("ranges", _RANGES)])
+_RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("spans", _RANGES)])
 
 
 def window_hashes(text: bytes, length: int) -> np.ndarray:
@@ -115,24 +116,23 @@ def repeated_windows(pieces: list[bytes], owners: np.ndarray, length: int) -> li
     return [f[:len(f) - length + 1] for f in np.split(found, ends[:-1])]
 
 
-def _compare(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterator[tuple[int, int, int]]:
-    """Ranges ``(id, start, end)`` of bytes in ``rows (value, id, first, piece)`` that a smaller id has too."""
-    least: dict[tuple[int, bytes], int] = {}
-    for value, owner, _, piece in rows:
-        key = (value, piece)
-        least[key] = min(owner, least.get(key, owner))
+def _compare(rows: list[tuple[int, bytes, int]], length: int) -> list[list[dict[str, int]]]:
+    """For each of the different pieces in ``rows (value, piece, least)`` the ranges of bytes that another with a smaller id has too."""
     variants: dict[int, int] = {}
-    for value, _ in least:
+    for value, _, _ in rows:
         variants[value] = variants.get(value, 0) + 1
-    varied = [key for key in least if variants[key[0]] > 1]
-    found = dict(zip(varied, repeated_windows([k[1] for k in varied], np.array([least[k] for k in varied]), length))) if varied else {}
-    for value, owner, first, piece in rows:
-        if owner > least[value, piece]:
-            yield owner, first, first + len(piece)
-        elif (value, piece) in found:
-            edge = np.flatnonzero(np.diff(found[value, piece].astype(np.int8), prepend=0, append=0))
-            for start, end in zip(edge[::2].tolist(), edge[1::2].tolist()):
-                yield owner, first + start, first + end + length - 1
+    varied = [k for k, row in enumerate(rows) if variants[row[0]] > 1]
+    ranges: list[list[dict[str, int]]] = [[] for _ in rows]
+    if varied:
+        for k, found in zip(varied, repeated_windows([rows[k][1] for k in varied], np.array([rows[k][2] for k in varied]), length)):
+            edge = np.flatnonzero(np.diff(found.astype(np.int8), prepend=0, append=0))
+            ranges[k] = [{"start": start, "end": end + length - 1} for start, end in zip(edge[::2].tolist(), edge[1::2].tolist())]
+    return ranges
+
+
+def different_pieces(pieces: DataFrame) -> DataFrame:
+    """Each piece once, with the smallest and largest id that has it, however many documents share it."""
+    return pieces.groupBy("value", "piece").agg(F.min("id").alias("least"), F.max("id").alias("most"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,8 +186,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         rows, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            out = list(zip(*_compare(rows, length))) or [(), (), ()]
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in out], ["id", "start", "end"])
+            # A piece of one document that shares nothing needs no answer.
+            out = [{"digest": row[4], "least": row[2], "ranges": ranges}
+                   for row, ranges in zip(rows, _compare([row[:3] for row in rows], length)) if ranges or row[2] < row[3]]
+            return pa.RecordBatch.from_pylist(out, _FOUND)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -195,13 +197,22 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                     yield flush()
                     rows, size = [], 0
                 rows.append(row)
-                size += len(row[3])
+                size += len(row[1])
         if rows:
             yield flush()
 
     pieces = marked.join(shared, "id", "left").select("id", "text", "copy", "shared").mapInArrow(cut, "value long, id long, first long, piece binary")
-    spans = (pieces.repartition("value").sortWithinPartitions("value").mapInArrow(compare, "id long, start long, end long")
-             .groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
+    piece_digest = F.unhex(F.sha2("piece", 256)).alias("digest")
+    found = (different_pieces(pieces).select("value", "piece", "least", "most", piece_digest)
+             .repartition("value").sortWithinPartitions("value")
+             .mapInArrow(compare, "digest binary, least long, ranges array<struct<start:long,end:long>>"))
+    # Only positions go to this join, so a passage of very many documents can be split over tasks.
+    places = pieces.select("id", "first", F.octet_length("piece").alias("size"), piece_digest)
+    whole_piece = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
+    spans = (places.join(found, "digest")
+             .select("id", "first", F.explode(F.when(F.col("least") < F.col("id"), whole_piece).otherwise(F.col("ranges"))).alias("range"))
+             .groupBy("id").agg(F.collect_list(F.col("first") + F.col("range.start")).alias("starts"),
+                                F.collect_list(F.col("first") + F.col("range.end")).alias("ends")))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import numpy as np
 
-from permitflow.llm.repeats import remove_repeats, suffix_order
+from permitflow.llm.repeats import different_pieces, remove_repeats, suffix_order
 
 
 def test_suffix_order():
@@ -49,3 +50,12 @@ def test_removes_what_earlier_documents_have(spark):
     lone = remove_repeats(spark.createDataFrame([(None, "z" * 99), (1, "z" * 99)], "doc_id long, text string")).collect()
     assert {len(r.kept) for r in lone} == {99}
     assert remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_a_passage_of_very_many_documents_is_compared_once(spark):
+    pieces = spark.range(100_000).selectExpr("7L as value", "id + 3 as id", "id % 5 as first", "cast(repeat('ab', 30 + int(id = 9)) as binary) as piece")
+    assert sorted((len(r.piece), r.least, r.most) for r in different_pieces(pieces).collect()) == [(60, 3, 100_002), (62, 12, 12)]
+    passage = "What a third of all documents begin with, and a little more of it. "
+    docs = [(i, passage * (i % 3 == 0) + hashlib.sha256(str(i).encode()).hexdigest()) for i in range(900)]
+    got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.id, bytes(r.kept), len(r.spans)) for r in got) == plain([(i, text.encode()) for i, text in docs], 50)
