@@ -7,7 +7,7 @@ token ids lie. `run` writes every stage's result and reads it again for the next
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from permitflow.llm import decontaminate, line_quality, mixing, scoring, simhash
@@ -24,9 +24,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
+    """Keep the document with the smallest id of each near-duplicate group, once.
+
+    Documents without an id get one from a hash of their text, above all usual
+    ids, so later stages can tell them apart. Of rows that share an id the one
+    with the first text in order stays.
+    """
+    from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    same_id = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last(), *[c for c in docs.columns if c not in ("doc_id", "text")])
+    docs = (docs.withColumn("doc_id", F.coalesce("doc_id", from_text)).withColumn("place", F.row_number().over(same_id))
+            .where("place = 1").select(*docs.columns))
     groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("id = group_id").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return docs.join(groups.where("id = group_id").select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import corpus_pipeline
 
 
@@ -18,3 +20,15 @@ def test_stages(spark, data_root):
     assert got.count() == seen[4]
     total = got.selectExpr("sum(n_tokens)", "max(start + n_tokens)").first()
     assert total[0] == total[1]
+
+
+def test_repeated_and_missing_ids(spark):
+    text = lambda k: " ".join(hashlib.sha256(f"{k} {n}".encode()).hexdigest()[:7] for n in range(80))
+    rows = [(1, text(1)), (1, text(1)), (2, text(2)), (2, text(3)), (3, text(1)), (None, text(4)), (None, text(4)), (None, text(5)), (None, text(1))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").cache()
+    assert sorted(r.text for r in kept.collect()) == sorted([text(1), min(text(2), text(3)), text(4), text(5)])
+    assert {r.doc_id for r in kept.collect() if r.text == text(1)} == {1}
+    assert kept.select("doc_id").where("doc_id is not null").distinct().count() == 4
+    mixed = corpus_pipeline.mix_sources(spark, kept, "")
+    assert {r.text for r in mixed.collect()} == {r.text for r in kept.collect()}
