@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 from permitflow.llm.layouts import NAMES, example_page
 from permitflow.llm.trees import BoostedTrees
 
-# What is never text: comments, scripts, styles, form controls and page heads.
-_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|head|title|iframe|object|select|textarea|button|form)\b.*?(?:</\1\s*>|$)", re.I | re.S)
+# What is never text: comments, scripts, styles, form controls and page heads. Where the end tag is
+# missing, the first line's elements run to the end of the page, as in browsers; of others only the tag goes.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|iframe|textarea)\b.*?(?:</\1\s*>|$)"
+                     r"|<(noscript|template|svg|object)\b.*?</\2\s*>"
+                     r"|<(head|select|button|form)\b(?:[^<]++|<(?!/?\3\b))*+</\3\s*>", re.I | re.S)
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?][^>]*>?")
 _NAME = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BLOCKS = ("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre "

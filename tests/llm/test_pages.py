@@ -32,3 +32,13 @@ def test_written_pages(spark):
     assert [r.text for r in got if r.page_id == 1] == [want] * 2
     assert [r.text for r in got if r.page_id in (2, 3)] == ["", ""]
     assert extract_text(spark.createDataFrame([], "page_id long, html string"), "html").count() == 0
+
+
+def test_missing_end_tags_hide_no_text():
+    read = lambda html: (page := Page(html)).main_text([True] * len(page.tags))
+    story = "<p>The story.</p><p>Its end.</p>"
+    assert read(f"<html><head><title>T</title><script>var a = '<p>';</script><meta charset=utf-8><body>{story}") == "The story.\nIts end."
+    for tag in ("head", "form", "button", "object", "select", "svg", "template", "noscript"):
+        assert read(f"<{tag} class=x>{story}") == "The story.\nIts end.", tag
+        assert read(f"<{tag}>hidden <b>too</b></{tag}>{story}") == "The story.\nIts end.", tag
+    assert read(f"<button>{story}<button>Buy</button>") == "The story.\nIts end."
