@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.llm import chat, decontaminate, line_quality, mixing, pages, repeats, rules, scoring, simhash, tokens, toxicity
+from permitflow.llm import chat, decontaminate, line_quality, mixing, pages, repeats, rules, scoring, simhash, token_counts, tokens, toxicity
 from permitflow.session import new_run_folder
 from permitflow.sources.tables import read_table
 
@@ -109,3 +109,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = repeats.remove_repeats(read_table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of every document, and which exceed a context of 2,048."""
+    found = token_counts.count_tokens(read_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
