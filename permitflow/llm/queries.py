@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.llm import chat, decontaminate, line_quality, mixing, pages, repeats, rules, scoring, simhash, token_counts, tokens, toxicity
+from permitflow.llm import chat, decontaminate, line_quality, mixing, pages, repeats, resampling, rules, scoring, simhash, token_counts, tokens, toxicity
 from permitflow.session import new_run_folder
 from permitflow.sources.tables import read_table
 
@@ -115,3 +115,9 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Tokens of every document, and which exceed a context of 2,048."""
     found = token_counts.count_tokens(read_table(spark, root, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > 2048).alias("over_limit"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    found = resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
