@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.llm import chat, decontaminate, line_quality, mixing, pages, repeats, resampling, rules, scoring, simhash, token_counts, tokens, toxicity
+from permitflow.llm import chat, decontaminate, line_quality, mixing, pages, phrases, repeats, resampling, rules, scoring, simhash, token_counts, tokens, toxicity
 from permitflow.session import new_run_folder
 from permitflow.sources.tables import read_table
 
@@ -121,3 +121,8 @@ def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
     """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
     found = resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def phrases_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words most belong together."""
+    return phrases.find_phrases(read_table(spark, root, "documents"))
