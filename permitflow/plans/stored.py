@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from permitflow.functions.text import report_name
-from permitflow.operators import clean, county, sheets
+from permitflow.operators import clean, county, sheets, suggest
 from permitflow.plans import cleaning, locating
 from permitflow.plans import county as county_jobs
 from permitflow.session import materialize, new_run_folder
@@ -96,3 +96,12 @@ def refresh_layers(spark: SparkSession, root: str, out: str | None = None) -> Da
     the layer that had to be reprojected into feet."""
     written = layers.refresh_layers({n: read_table(spark, root, n) for n in BASE_LAYERS}, _folder(spark, out, "layers"))
     return spark.read.parquet(written["annexations"])
+
+
+def suggest_overrides(spark: SparkSession, root: str, out: str | None = None, max_edits: int = 2) -> DataFrame:
+    """Proposed corrections of permits that could not be located, in
+    ``suggested/`` in the form of the correction list, for review."""
+    found = materialize(suggest.suggest_overrides(locating.locate_with_overrides(spark, root), read_table(spark, root, "overrides"),
+                                                  read_table(spark, root, "addrs"), max_edits))
+    sinks.write_overrides(found, f"{_folder(spark, out, 'suggestions')}/suggested")
+    return found

@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_csv_by(df: DataFrame, path: str, partition_by: list[str] | None = None,
@@ -36,6 +37,21 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     lines.select(column).write.mode("overwrite").text(path)
 
 
+def write_overrides(corrections: DataFrame, path: str) -> None:
+    """Corrections in the form of the manual list: no header, a comma and a tab between fields."""
+    tabbed = [F.concat(F.lit("\t"), F.coalesce(c, F.lit(""))).alias(c) for c in ("address", "geocode")]
+    (corrections.select("permit_number", *tabbed).write.mode("overwrite")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
+def write_text(spark: SparkSession, text: str, path: str) -> None:
+    """One whole text file, replaced if it exists."""
+    fs, jpath, _ = _fs(spark, path)
+    stream = fs.create(jpath, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -107,7 +123,6 @@ class BucketedTable:
     def _bucket(self):
         """Bucket of a row: ``bucket_by`` (a function returning a string
         column) when given, else a hash of the key."""
-        from pyspark.sql import functions as F
         if self.bucket_by is not None:
             return self.bucket_by()
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("string")
@@ -149,7 +164,6 @@ class BucketedTable:
     def upsert(self, changes: DataFrame, deletes: DataFrame | None = None) -> list[str]:
         """Replace rows by key with ``changes`` and drop the keys in
         ``deletes``; returns the buckets rewritten."""
-        from pyspark.sql import functions as F
         schema = changes.schema
         ch = changes.withColumn("_bucket", self._bucket())
         gone = deletes.select(*self.keys).withColumn("_bucket", self._bucket()) if deletes is not None else None
