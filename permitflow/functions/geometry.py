@@ -301,8 +301,38 @@ def project_lcc(lon: Column, lat: Column, params: dict | None = None) -> Column:
     return let(F.struct(rho.alias("rho"), theta.alias("theta")), place)
 
 
+def unproject_lcc(x: Column, y: Column, params: dict | None = None) -> Column:
+    """Projected feet to longitude/latitude degrees, as a point struct: the inverse of ``project_lcc``.
+
+    Latitude comes from the conformal latitude by the series of equation 3-5,
+    which leaves out terms below a billionth of a degree.
+    """
+    c = _lcc_constants(params or LCC_PARAMS)
+    e2, sign = c["e"] ** 2, math.copysign(1.0, c["n"])
+    terms = [e2 / 2 + 5 * e2**2 / 24 + e2**3 / 12 + 13 * e2**4 / 360, 7 * e2**2 / 48 + 29 * e2**3 / 240 + 811 * e2**4 / 11520,
+             7 * e2**3 / 120 + 81 * e2**4 / 1120, 4279 * e2**4 / 161280]
+    east = F.lit(sign * c["ft"]) * (x - F.lit(c["fe"]))
+    north = F.lit(sign * c["rho0"]) - F.lit(sign * c["ft"]) * (y - F.lit(c["fn"]))
+    t = F.pow(F.hypot(east, north) / F.lit(c["a"] * abs(c["F"])), F.lit(1 / c["n"]))
+    conformal = F.lit(math.pi / 2) - 2 * F.atan(t)
+
+    def place(v):
+        lat = v["chi"]
+        for k, term in enumerate(terms, 1):
+            lat = lat + F.lit(term) * F.sin(2 * k * v["chi"])
+        return F.struct(F.degrees(v["theta"] / F.lit(c["n"]) + F.lit(c["lon0"])).alias("x"), F.degrees(lat).alias("y"))
+    return let(F.struct(conformal.alias("chi"), F.atan2(east, north).alias("theta")), place)
+
+
+def _each_vertex(geometry: str | Column, move) -> Column:
+    return F.transform(_col(geometry), lambda part: F.transform(part, lambda ring: F.transform(ring, lambda p: move(p["x"], p["y"]))))
+
+
+def unproject_polygon(geometry: str | Column, params: dict | None = None) -> Column:
+    """Every vertex of a polygon in degrees, keeping parts, rings and order."""
+    return _each_vertex(geometry, lambda x, y: unproject_lcc(x, y, params))
+
+
 def project_polygon(geometry: str | Column, params: dict | None = None) -> Column:
     """Project every vertex of a polygon, keeping parts, rings and order."""
-    g = _col(geometry)
-    return F.transform(g, lambda part: F.transform(
-        part, lambda ring: F.transform(ring, lambda p: project_lcc(p["x"], p["y"], params))))
+    return _each_vertex(geometry, lambda x, y: project_lcc(x, y, params))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from permitflow.constants import SQFT_PER_ACRE
-from permitflow.functions.geometry import polygon_area
+from permitflow.functions.geometry import bbox, polygon_area, unproject_polygon
 from permitflow.operators.dedupe import representative_order, representative_row
 from permitflow.operators.spatial import locations_in_polygons
 
@@ -43,6 +43,14 @@ def touched_parcels(located: DataFrame, parcels: DataFrame, cell_size: float | N
     return pts.join(matches, ["x", "y"]).select("permit_number", "_poid", "_pgeo", "_area").distinct()
 
 
+def _touched_land(located: DataFrame, parcels: DataFrame, cell_size: float | None) -> DataFrame:
+    """Acres, smallest geocode and number of the parcel rows each permit touches."""
+    return (touched_parcels(located, parcels, cell_size).groupBy("permit_number")
+            .agg((F.sum("_area") / F.lit(SQFT_PER_ACRE)).alias("acres"),
+                 F.min("_pgeo").alias("geocode"),
+                 F.count(F.lit(1)).alias("n_parcels")))
+
+
 def permit_density(located: DataFrame, parcels: DataFrame, cell_size: float | None = None) -> DataFrame:
     """Dwelling units per acre for each located permit.
 
@@ -50,11 +58,7 @@ def permit_density(located: DataFrame, parcels: DataFrame, cell_size: float | No
     each counted once; ``geocode`` the smallest non-null geocode among them;
     ``duac = floor(dwellings / acres)``. Permits touching no parcel are absent.
     """
-    touched = touched_parcels(located, parcels, cell_size)
-    agg = (touched.groupBy("permit_number")
-           .agg((F.sum("_area") / F.lit(SQFT_PER_ACRE)).alias("acres"),
-                F.min("_pgeo").alias("geocode"),
-                F.count(F.lit(1)).alias("n_parcels")))
+    agg = _touched_land(located, parcels, cell_size)
     rep = representative_row(located, ["permit_number"], representative_order(),
                              ["year", "address", "dwellings"])
     return (agg.join(rep, "permit_number")
@@ -62,6 +66,23 @@ def permit_density(located: DataFrame, parcels: DataFrame, cell_size: float | No
             .select(*DENSITY_COLUMNS))
 
 
+def permits_nulls_last(located: DataFrame) -> DataFrame:
+    """One row per permit, from its row smallest by geocode, address, dwellings
+    and year, nulls last: those columns and ``notes``."""
+    order = [c for name in ("geocode", "address", "dwellings", "year") for c in (F.col(name).isNull(), F.col(name))]
+    return representative_row(located, ["permit_number"], order, ["year", "geocode", "address", "dwellings", "notes"])
+
+
+def density_of_all(located: DataFrame, parcels: DataFrame, cell_size: float | None = None) -> DataFrame:
+    """As ``permit_density``, but every permit keeps its row, own geocode and
+    ``notes``: without a point it touches no parcels and has no acres."""
+    land = _touched_land(located, parcels, cell_size).drop("geocode")
+    return (permits_nulls_last(located).join(land, "permit_number", "left")
+            .withColumns({"n_parcels": F.coalesce("n_parcels", F.lit(0)).cast("bigint"),
+                          "duac": floor_density(F.col("dwellings"), F.col("acres"))})
+            .select("permit_number", "year", "geocode", "address", "dwellings", "notes", "n_parcels", "acres", "duac"))
+
+
 def clamp_density(density: DataFrame, col: str = "duac") -> DataFrame:
     """Raise a floored density of 0 to 1; null stays null."""
     c = F.col(col)
@@ -116,3 +137,18 @@ def export_features(density: DataFrame, points: DataFrame) -> DataFrame:
                        F.struct(F.lit("MultiPoint").alias("type"), coords.alias("coordinates")).alias("geometry"),
                        props.alias("properties"))
     return df.select("permit_number", F.to_json(feature, {"ignoreNullFields": "false"}).alias("line"))
+
+
+def export_new_units(units: DataFrame, parcels: DataFrame) -> DataFrame:
+    """One GeoJSON polygon feature per row of ``units_per_parcel``, in longitude
+    and latitude, with the extent of its vertices."""
+    own = parcels.join(units.select("geocode"), "geocode", "left_semi")
+    shapes = (own.select("geocode", unproject_polygon("geometry").alias("g")).groupBy("geocode")
+              .agg(F.flatten(F.collect_list("g")).alias("g")).withColumn("box", bbox("g")))
+    pairs = F.transform("g", lambda part: F.transform(part, lambda ring: F.transform(ring, lambda p: F.array(p["x"], p["y"]))))
+    feature = F.struct(F.lit("Feature").alias("type"),
+                       F.struct(F.lit("MultiPolygon").alias("type"), pairs.alias("coordinates")).alias("geometry"),
+                       F.struct(*units.columns).alias("properties"))
+    return (units.join(shapes, "geocode")
+            .select("geocode", F.col("box.minx").alias("west"), F.col("box.miny").alias("south"), F.col("box.maxx").alias("east"),
+                    F.col("box.maxy").alias("north"), F.to_json(feature, {"ignoreNullFields": "false"}).alias("line")))

@@ -24,12 +24,16 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from permitflow.operators import clean, county, density, locate, overrides, summary
 from permitflow.session import materialize, new_run_folder
 from permitflow.sources import sinks
 from permitflow.sources.tables import read_table
 
+# Time stamp of merged summary rows unless the caller gives the time of the run.
+SUMMARY_TIME = _dt.datetime(2018, 7, 1)
+
 
 def city_year_summary(fixed: DataFrame) -> DataFrame:
     """Yearly city summary of corrected permits, every permit classed by its
@@ -54,9 +58,10 @@ def stored_summary(spark: SparkSession, root: str, store: str) -> DataFrame:
 
 
 def merge_summary(spark: SparkSession, root: str, out: str | None = None,
-                  run_time: _dt.datetime | None = None) -> DataFrame:
+                  run_time: _dt.datetime = SUMMARY_TIME) -> DataFrame:
     """Upsert this run's city and county rows into the stored summary,
-    replace it atomically and return it."""
+    replace it atomically and return it. The fixed default time makes two
+    runs over the same tables return the same rows."""
     store = f"{(out or new_run_folder(spark, 'summary')).rstrip('/')}/summary"
     new = materialize(city_year_summary(corrected_permits(spark, root)).drop("balanced").unionByName(
         county_year_summary(spark, root)))
@@ -91,12 +96,40 @@ def process_city_year(spark: SparkSession, root: str, out: str | None = None,
 
     city = materialize(city_year_summary(located))
     new = city.drop("balanced").unionByName(county_year_summary(spark, root))
-    merged = summary.merge_summary(stored_summary(spark, root, f"{out}/summary"), new, run_time, keep_unchanged_time=True)
+    merged = summary.merge_summary(stored_summary(spark, root, f"{out}/summary"), new, run_time)
     sinks.write_versioned(merged, f"{out}/summary")
     summary.warn_unbalanced(summary.reconcile_summary(city))
     return city.select(*summary.SUMMARY_COLUMNS, "balanced")
 
 
+def process_county(spark: SparkSession, root: str, out: str | None = None,
+                   run_time: _dt.datetime | None = None) -> DataFrame:
+    """The whole county job: one row per permit, located or not, with the
+    parcels it touches and its density.
+
+    Below ``out`` it keeps the same tables as the city run: ``cleaned/``,
+    ``located/`` and ``density/`` by year, ``unlocated/`` and ``summary/``.
+    Permits of unknown dwellings stay in every table without a density.
+    """
+    out = (out or new_run_folder(spark, "county-run")).rstrip("/")
+    extracts = county.clean_county(read_table(spark, root, "county_permits"))
+    cleaned = materialize(extracts.select(*county.CLEAN_COUNTY_COLUMNS).where(F.col("permit_number").isNotNull()))
+    sinks.save_table(cleaned, f"{out}/cleaned", ["year"])
+
+    parcels = read_table(spark, root, "parcels")
+    located = materialize(locate.locate(cleaned, parcels, read_table(spark, root, "addrs")))
+    sinks.save_table(located, f"{out}/located", ["year"])
+    sinks.save_table(locate.unlocated(located), f"{out}/unlocated")
+
+    permits = materialize(density.density_of_all(located, parcels))
+    sinks.save_table(permits.where(F.col("n_parcels") > 0), f"{out}/density", ["year"])
+
+    new = materialize(county_year_summary(spark, root))
+    sinks.write_versioned(summary.merge_summary(stored_summary(spark, root, f"{out}/summary"), new, run_time), f"{out}/summary")
+    summary.warn_unbalanced(summary.reconcile_summary(new))
+    return permits
+
+
 def process_city_three_tiers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The original three-tier run: stores cleaned permits, the unlocated list
     and the density table, and returns the density table."""

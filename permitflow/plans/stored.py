@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from permitflow.functions.text import report_name
-from permitflow.operators import clean, county, sheets, suggest
+from permitflow.operators import clean, county, density, regions, sheets, suggest
 from permitflow.plans import cleaning, locating
 from permitflow.plans import county as county_jobs
 from permitflow.session import materialize, new_run_folder
-from permitflow.sources import layers, sinks
+from permitflow.sources import housing_html, layers, sinks
 from permitflow.sources.tables import read_table
 
 BASE_LAYERS = ["parcels", "addrs", "condos", "nhoods", "annexations"]
@@ -79,9 +79,9 @@ def combine_county_extracts(spark: SparkSession, root: str, out: str | None = No
 
 def permit_density(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Dwelling units per acre of every located permit, as a table by year."""
-    density = materialize(locating.permit_density(spark, root))
-    sinks.save_table(density, f"{_folder(spark, out, 'density')}/density", ["year"])
-    return density
+    permits = materialize(locating.permit_density(spark, root))
+    sinks.save_table(permits, f"{_folder(spark, out, 'density')}/density", ["year"])
+    return permits
 
 
 def export_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -105,3 +105,20 @@ def suggest_overrides(spark: SparkSession, root: str, out: str | None = None, ma
                                                   read_table(spark, root, "addrs"), max_edits))
     sinks.write_overrides(found, f"{_folder(spark, out, 'suggestions')}/suggested")
     return found
+
+
+def export_new_units(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """GeoJSON polygons of all parcels with new dwellings for web maps, one per line of ``new_units/``."""
+    units = materialize(locating.units_per_parcel(spark, root))
+    features = materialize(density.export_new_units(units, read_table(spark, root, "parcels")))
+    sinks.write_lines(features, f"{_folder(spark, out, 'new-units')}/new_units")
+    return features
+
+
+def housing_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """New units by neighbourhood and year, also as one web page per year in ``reports/``."""
+    located = materialize(locating.locate_with_overrides(spark, root))
+    nhoods = read_table(spark, root, "nhoods")
+    report = materialize(regions.housing_by_year(density.permits_nulls_last(located), regions.assign_region(regions.permit_points(located), nhoods), nhoods))
+    housing_html.write_reports(report, f"{_folder(spark, out, 'housing')}/reports")
+    return report
