@@ -65,7 +65,8 @@ def parse(docs: DataFrame, overlap: int, spacing: int) -> DataFrame:
 class ChunkBatch:
     """The words of some chunks in one row of arrays."""
 
-    def __init__(self, batch: pa.RecordBatch, overlap: int, buckets: int):
+    def __init__(self, batch: pa.RecordBatch, overlap: int, n_buckets: int):
+        self.n_buckets = n_buckets
         chunks = batch.column(1).to_pylist()
         sizes = np.array([c.count(b" ") + 1 for c in chunks])
         self.words = b" ".join(chunks).split(b" ")
@@ -75,55 +76,66 @@ class ChunkBatch:
         self.langs, lang = np.unique(np.array(batch.column(0).to_pylist(), object), return_inverse=True)
         self.lang = np.repeat(lang, sizes)
         self.weights = np.repeat(batch.column(2).to_numpy(), sizes)
-        is_word = self.codes != numbers.get(_BREAK, -1)
         # A chunk owns the phrases that start before its last `overlap` words.
         left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(self.words))
-        self.starts = is_word & (left > overlap)
-        hashes = np.fromiter(map(crc32, numbers), np.uint64, len(numbers))[self.codes]
-        of_lang = np.array([crc32(name.encode()) for name in self.langs], np.uint64)[self.lang]
-        following = np.append(hashes[1:], hashes[:1])
-        mixed = ((hashes + of_lang) * np.uint64(0x9E3779B97F4A7C15) + following) * np.uint64(0xC2B2AE3D27D4EB4F)
-        # Pairs of words by bucket. Those across the end of a chunk are never used.
-        self.buckets = ((mixed >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
-        self.is_pair = is_word & np.append(is_word[1:], False)
-
-
-def frequent_pairs(chunks: DataFrame, overlap: int, least: int, buckets: int) -> np.ndarray:
-    """A bitmap of the buckets that hold ``least`` pairs of neighbouring words or more."""
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        self.is_word = self.codes != numbers.get(_BREAK, -1)
+        self.owned = self.is_word & (left > overlap)
+        self.hashes = np.fromiter(map(crc32, numbers), np.uint64, len(numbers))[self.codes]
+        self.of_lang = np.array([crc32(name.encode()) for name in self.langs], np.uint64)[self.lang]
+
+    def places(self, full: list[np.ndarray], longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For phrases of 2 to ``longest`` words: where one may be frequent, and the bucket of that at each place.
+
+        ``full`` has a bitmap of full buckets for each length from 2 on, as far as
+        known. What runs on past the end of a chunk is never owned by it.
+        """
+        able, mixed, following = self.is_word, self.hashes + self.of_lang, self.hashes
+        for known in [*full, *[None] * longest][:longest - 1]:
+            able, following = able & np.append(able[1:], False), np.append(following[1:], following[:1])
+            mixed = (mixed * np.uint64(0x9E3779B97F4A7C15) + following) * np.uint64(0xC2B2AE3D27D4EB4F)
+            buckets = ((mixed >> np.uint64(32)) % np.uint64(self.n_buckets)).astype(np.int64)
+            if known is not None:
+                able = able & (known[buckets >> 5] >> (buckets & 31).astype(np.uint32) & 1).astype(bool)
+            yield self.owned & able, buckets
+
+
+def full_buckets(chunks: DataFrame, size: int, shorter: list[np.ndarray], overlap: int, least: int, n_buckets: int) -> np.ndarray:
+    """A bitmap of the buckets that hold ``least`` phrases of ``size`` words or more."""
+    shared = chunks.sparkSession.sparkContext.broadcast(shorter)
+
+    def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            b = ChunkBatch(batch, overlap, buckets)
-            used = b.starts & b.is_pair
-            yield pa.RecordBatch.from_arrays([pa.array(b.buckets[used]), pa.array(b.weights[used])], ["bucket", "n"])
+            b = ChunkBatch(batch, overlap, n_buckets)
+            *_, (used, buckets) = b.places(shared.value, size)
+            yield pa.RecordBatch.from_arrays([pa.array(buckets[used]), pa.array(b.weights[used])], ["bucket", "n"])
 
-    full = (chunks.mapInArrow(count_pairs, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    full = (chunks.mapInArrow(count_buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
             .groupBy(F.floor(F.col("bucket") / 32).alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(bucket % 32 as int)))").alias("bits")).toArrow())
-    bitmap = np.zeros(buckets // 32 + 1, np.uint32)
+    bitmap = np.zeros(n_buckets // 32 + 1, np.uint32)
     bitmap[full["place"].to_numpy()] = full["bits"].to_numpy().astype(np.uint32)
     return bitmap
 
 
-def count_phrases(chunks: DataFrame, longest: int, least: int, buckets: int = 1 << 26) -> DataFrame:
+def count_phrases(chunks: DataFrame, longest: int, least: int, n_buckets: int = 1 << 26) -> DataFrame:
     """``(lang, phrase, n)`` of all words and phrases that occur ``least`` times or more, and all words of a language under a null phrase.
 
-    A phrase can only be that frequent if the pairs of neighbouring words in it are.
-    Pairs are therefore counted first in ``buckets``, and only phrases made of pairs
+    A phrase can only be that frequent if the shorter phrases in it are. Lengths are
+    therefore first counted in ``n_buckets``, one after the other, and only phrases
     from full buckets are counted by text. Fewer buckets cost time, not results.
     """
-    overlap = longest - 1
-    shared = chunks.sparkSession.sparkContext.broadcast(frequent_pairs(chunks, overlap, least, buckets))
+    overlap, full = longest - 1, []
+    for size in range(2, max(longest, 3)):
+        full.append(full_buckets(chunks, size, full, overlap, least, n_buckets))
+    shared = chunks.sparkSession.sparkContext.broadcast(full)
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            b = ChunkBatch(batch, overlap, buckets)
-            full = b.is_pair & (shared.value[b.buckets >> 5] >> (b.buckets & 31).astype(np.uint32) & 1).astype(bool)
-            at, group = np.flatnonzero(b.starts), b.lang
+            b = ChunkBatch(batch, overlap, n_buckets)
+            at, group = np.flatnonzero(b.owned), b.lang
             totals = np.bincount(b.lang[at], b.weights[at], len(b.langs)).astype(np.int64)
             langs, phrases, counts = [b.langs], [None] * len(b.langs), [totals]
-            for size in range(1, longest + 1):
-                if size > 1:
-                    at = at[full[at + size - 2]]
+            for size, used in enumerate([b.owned, *(used for used, _ in b.places(shared.value, longest))], 1):
+                at = np.flatnonzero(used)
                 # `group` tells phrases one word shorter apart, so this key is exact.
                 different, first, number = np.unique(group[at] * b.different + b.codes[at + size - 1], return_index=True, return_inverse=True)
                 counts.append(np.bincount(number, b.weights[at], len(different)).astype(np.int64))
