@@ -83,8 +83,10 @@ class WordIds(dict):
         self.latin = {n: signs.pre_tokenize_str(chr(n))[0][0] for n in range(128, 0x250) if chr(n).isalpha()}
 
     def __missing__(self, word: str) -> bytes:
-        if word.isalpha() and max(word) < "\u0250":
-            ids = [t.id for t in self.tokenizer.model.tokenize(word.lower().translate(self.latin))]
+        lower = word.lower()
+        # Some Latin capitals have their small letter beyond the table.
+        if word.isalpha() and max(word) < "\u0250" and max(lower) < "\u0250":
+            ids = [t.id for t in self.tokenizer.model.tokenize(lower.translate(self.latin))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= self.limit:

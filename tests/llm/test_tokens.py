@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from permitflow.llm.tokens import documents_of, pack, read_token_files, token_at, tokens_at, unpack, write_token_files
+from permitflow.llm.tokens import WordIds, documents_of, pack, read_token_files, token_at, tokens_at, unpack, write_token_files
 
 
 def test_levels_round_trip():
@@ -39,6 +40,16 @@ def test_files_hold_the_tokenizers_ids(spark, data_root, tmp_path):
     assert tokens_at(runs, [*picks, len(everything)]) == {p: everything[p] for p in picks}
 
 
+def test_words_of_every_latin_letter():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    words, pick = WordIds(tokenizer), random.Random(1)
+    letters = [chr(n) for n in range(0x250) if chr(n).isalpha()]
+    texts = letters + [f"a{c}b {c}{c} {c}li." for c in letters]
+    texts += ["".join(pick.choices([*letters, " ", ".", "1", "\u0301", "'"], k=12)) for _ in range(20_000)]
+    for text in texts:
+        assert words.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_no_documents(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), f"{tmp_path}/ids")
     assert documents_of(read_token_files(spark, f"{tmp_path}/ids")).count() == 0
