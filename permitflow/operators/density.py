@@ -9,6 +9,7 @@ from permitflow.constants import SQFT_PER_ACRE
 from permitflow.functions.geometry import bbox, polygon_area, unproject_polygon
 from permitflow.operators.dedupe import representative_order, representative_row
 from permitflow.operators.spatial import locations_in_polygons
+from permitflow.session import materialize
 
 DENSITY_COLUMNS = ["permit_number", "year", "geocode", "address", "dwellings", "n_parcels", "acres", "duac"]
 
@@ -83,6 +84,23 @@ def density_of_all(located: DataFrame, parcels: DataFrame, cell_size: float | No
             .select("permit_number", "year", "geocode", "address", "dwellings", "notes", "n_parcels", "acres", "duac"))
 
 
+def density_by_type_code(located: DataFrame, parcels: DataFrame, cell_size: float | None = None) -> DataFrame:
+    """Permits, dwellings and touched acres per year and type code, to compare building forms.
+
+    Permits that touch no parcel are left out. Within a year and code a parcel
+    row counts once, however many permits touch it.
+    """
+    touched = materialize(touched_parcels(located, parcels, cell_size))
+    kinds = representative_row(located, ["permit_number"], representative_order(), ["year", "address", "dwellings", "permit_type"])
+    permits = kinds.join(touched.select("permit_number").distinct(), "permit_number").groupBy("year", "permit_type").agg(
+        F.count(F.lit(1)).alias("n_permits"), F.coalesce(F.sum("dwellings"), F.lit(0)).cast("bigint").alias("dwellings"))
+    land = (touched.join(kinds, "permit_number").select("year", "permit_type", "_poid", "_area").distinct()
+            .groupBy(F.col("year").alias("_year"), F.col("permit_type").alias("_type"))
+            .agg(F.count(F.lit(1)).alias("n_parcels"), (F.sum("_area") / F.lit(SQFT_PER_ACRE)).alias("acres")))
+    return (permits.join(land, F.col("year").eqNullSafe(F.col("_year")) & F.col("permit_type").eqNullSafe(F.col("_type")))
+            .withColumn("units_per_acre", F.when(F.col("acres") != 0, F.col("dwellings") / F.col("acres"))).drop("_year", "_type"))
+
+
 def clamp_density(density: DataFrame, col: str = "duac") -> DataFrame:
     """Raise a floored density of 0 to 1; null stays null."""
     c = F.col(col)

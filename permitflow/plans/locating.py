@@ -90,6 +90,10 @@ def units_per_parcel(spark: SparkSession, root: str) -> DataFrame:
     return dens.units_per_parcel(permit_density(spark, root), read_table(spark, root, "parcels"))
 
 
+def density_by_type_code(spark: SparkSession, root: str) -> DataFrame:
+    return dens.density_by_type_code(located_table(spark, root), read_table(spark, root, "parcels"))
+
+
 def top_density_permits(spark: SparkSession, root: str) -> DataFrame:
     return dens.top_density_permits(permit_density(spark, root))
 

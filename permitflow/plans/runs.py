@@ -26,7 +26,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from permitflow.operators import clean, county, density, locate, overrides, summary
+from permitflow.operators import clean, density, locate, overrides, summary
+from permitflow.plans import county
 from permitflow.session import materialize, new_run_folder
 from permitflow.sources import sinks
 from permitflow.sources.tables import read_table
@@ -42,8 +43,7 @@ def city_year_summary(fixed: DataFrame) -> DataFrame:
 
 
 def county_year_summary(spark: SparkSession, root: str) -> DataFrame:
-    cleaned = county.clean_county(read_table(spark, root, "county_permits"))
-    return summary.jurisdiction_summary(cleaned, "county", basis="total", dwellings_nulls_last=True)
+    return county.county_summary(spark, root)
 
 
 def corrected_permits(spark: SparkSession, root: str) -> DataFrame:
@@ -112,8 +112,7 @@ def process_county(spark: SparkSession, root: str, out: str | None = None,
     Permits of unknown dwellings stay in every table without a density.
     """
     out = (out or new_run_folder(spark, "county-run")).rstrip("/")
-    extracts = county.clean_county(read_table(spark, root, "county_permits"))
-    cleaned = materialize(extracts.select(*county.CLEAN_COUNTY_COLUMNS).where(F.col("permit_number").isNotNull()))
+    cleaned = materialize(county.clean_county_report(spark, root).where(F.col("permit_number").isNotNull()))
     sinks.save_table(cleaned, f"{out}/cleaned", ["year"])
 
     parcels = read_table(spark, root, "parcels")

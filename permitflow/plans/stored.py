@@ -61,9 +61,12 @@ def classify_construction(spark: SparkSession, root: str, out: str | None = None
 
 
 def clean_county_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Cleaned county permits, as CSV per extract."""
+    """Cleaned county permits, as CSV per extract; ``files/`` tells which extracts were accepted as workbooks."""
+    out = _folder(spark, out, "county")
+    extracts = read_table(spark, root, "county_permits").withColumnRenamed("extract", "src_file")
+    sinks.save_table(sheets.tag_files(extracts, "county_permits"), f"{out}/files")
     permits = materialize(county_jobs.clean_county_report(spark, root))
-    sinks.write_csv_by(permits.withColumn("report", report_name("extract")), f"{_folder(spark, out, 'county')}/permits",
+    sinks.write_csv_by(permits.withColumn("report", report_name("extract")), f"{out}/permits",
                        ["report"], county.COUNTY_CSV_COLUMNS)
     return permits
 

@@ -5,7 +5,9 @@ Spark has no spreadsheet source. The files are read with ``binaryFile`` and
 decoded inside the tasks by ``mapInPandas``, so parallelism is per file and
 the driver never touches the contents. A workbook is a zip of XML parts; the
 decoder reads the first sheet, shared and inline strings and sparse cells,
-and keeps the sheet's own row numbers.
+and keeps the sheet's own row numbers. It unpacks the sheet as it goes and passes
+rows on in small batches, so a huge sheet is never held whole; only the table of
+shared strings is.
 """
 
 from __future__ import annotations
@@ -14,6 +16,8 @@ import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -40,51 +44,67 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def first_sheet_rows(data: bytes) -> list[tuple[int, list[str | None]]]:
-    """(row number, cell texts) of the first worksheet of a workbook."""
+def _elements(z: zipfile.ZipFile, part: str, tag: str) -> Iterator[ET.Element]:
+    """Every ``tag`` element of a part, dropped again once it is used."""
+    with z.open(part) as stream:
+        parents: list[ET.Element] = []
+        for event, node in ET.iterparse(stream, ("start", "end")):
+            if event == "start":
+                parents.append(node)
+                continue
+            parents.pop()
+            if node.tag == f"{{{_NS['m']}}}{tag}":
+                yield node
+                parents[-1].remove(node)
+
+
+def _sheet_part(z: zipfile.ZipFile) -> str:
+    """The part that holds the first worksheet."""
+    sheet = ET.fromstring(z.read("xl/workbook.xml")).find("m:sheets/m:sheet", _NS)
+    rid = sheet.get(f"{{{_NS['r']}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS) if r.get("Id") == rid).lstrip("/")
+    return target if target.startswith("xl/") else f"xl/{target}"
+
+
+def _row_cells(row: ET.Element) -> Iterator[tuple[int, ET.Element]]:
+    """The cells of a row with their column, counted on where a cell doesn't name it."""
+    column = 0
+    for cell in row.findall("m:c", _NS):
+        named = _REF.match(cell.get("r", ""))
+        column = _column_index(named.group(1)) if named else column + 1
+        yield column, cell
+
+
+def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+    if cell.get("t") == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return _text(node) if node is not None else None
+    value = cell.find("m:v", _NS)
+    if value is None:
+        return None
+    return shared[int(value.text)] if cell.get("t") == "s" else value.text
+
+
+def first_sheet_rows(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """(row number, cell texts) of the first worksheet of a workbook, all as wide as its widest row."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        names = set(z.namelist())
-        shared = []
-        if "xl/sharedStrings.xml" in names:
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text(si) for si in root.findall("m:si", _NS)]
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        sheet = wb.find("m:sheets/m:sheet", _NS)
-        rid = sheet.get(f"{{{_NS['r']}}}id")
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.findall("p:Relationship", _NS) if r.get("Id") == rid)
-        target = target.lstrip("/")
-        path = target if target.startswith("xl/") else f"xl/{target}"
-        ws = ET.fromstring(z.read(path))
-    rows = []
-    width = 0
-    for row in ws.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            m = _REF.match(c.get("r", ""))
-            col = _column_index(m.group(1)) if m else len(cells) + 1
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                value = _text(node) if node is not None else None
-            else:
-                value = v.text if v is not None else None
-            cells[col] = value
-            width = max(width, col)
-        rows.append((int(row.get("r")), cells))
-    return [(r, [cells.get(i) for i in range(1, width + 1)]) for r, cells in rows]
-
-
-def _decode(batches):
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for number, cells in first_sheet_rows(bytes(content)):
-                out.append((path, number, cells))
-        yield pd.DataFrame(out, columns=["src_file", "src_row", "cells"])
+        strings = "xl/sharedStrings.xml"
+        shared = [_text(item) for item in _elements(z, strings, "si")] if strings in z.namelist() else []
+        part, number = _sheet_part(z), 0
+        width = max((column for row in _elements(z, part, "row") for column, _ in _row_cells(row)), default=0)
+        for row in _elements(z, part, "row"):
+            number = int(row.get("r", number + 1))
+            cells = dict.fromkeys(range(1, width + 1)) | {column: _cell_text(cell, shared) for column, cell in _row_cells(row)}
+            yield number, list(cells.values())
+
+
+def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            rows = first_sheet_rows(bytes(content))
+            while part := list(islice(rows, 5000)):
+                yield pd.DataFrame([(path, *row) for row in part], columns=["src_file", "src_row", "cells"])
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +123,10 @@ def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
              .select("path"))
     return files.where(~F.lower(F.col("path")).endswith(".xlsx"))
+
+
+def read_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """As ``read_reports``, with one row without cells for every other file, so none goes unmentioned."""
+    others = skipped_files(spark, folder).select(F.col("path").alias("src_file"), F.lit(0).alias("src_row"),
+                                                 F.array().cast("array<string>").alias("cells"))
+    return read_reports(spark, folder).unionByName(others)

@@ -103,6 +103,16 @@ def test_construction_reports(spark, odd, out):
     assert _csv(spark, f"{out}/reports").groupBy("category").count().count() == permits.select("category").distinct().count()
 
 
+def test_county_extracts_other_than_workbooks_are_reported(spark, odd, out):
+    rows = read_table(spark, odd, "county_permits")
+    names = {r.extract: r.extract.replace(".xlsx", ".csv" if i else ".XLSX") for i, r in enumerate(rows.select("extract").distinct().orderBy("extract").limit(2).collect())}
+    rows.replace(names, subset=["extract"]).write.parquet(f"{out}/tables/county_permits.parquet")
+    got = stored.clean_county_report(spark, f"{out}/tables", out)
+    files = {r.src_file: r.accepted for r in spark.read.parquet(f"{out}/files").collect()}
+    assert sorted(files.values()).count(False) == 1 and set(names.values()) < files.keys()
+    assert {r.extract for r in got.select("extract").distinct().collect()} == {f for f, accepted in files.items() if accepted}
+
+
 def test_county_files_in_position_order(spark, odd, out):
     permits = stored.combine_county_extracts(spark, odd, out)
     years = [r.year for r in permits.select("year").distinct().where("year IS NOT NULL").collect()]
