@@ -47,58 +47,22 @@ def parcel_lookup(parcels: DataFrame) -> DataFrame:
     return _min_point(pts, ["parcelid"], "_p1").withColumnRenamed("parcelid", "_k1")
 
 
-def _addr_points(addrs: DataFrame) -> DataFrame:
-    return addrs.select("fulladdress", "parcelid", "addnum", "roadname",
-                        F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"))
-
-
-def address_lookups(addrs: DataFrame) -> DataFrame:
-    """Tiers 2 to 4 from one scan and one shuffle of the address layer.
-
-    Every address point is exploded into its keys -- full address, parcel
-    id, and (house number, street) -- and one aggregation keeps the smallest
-    point per (tier, key). The three tier lookups filter this one result,
-    so Spark reuses its exchange.
-    """
-    pts = _addr_points(addrs).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    keys = F.array(
-        F.when(_usable(F.col("fulladdress")),
-               F.struct(F.lit(TIER_ADDRESS).alias("tier"), F.col("fulladdress").alias("s"),
-                        F.lit(None).cast("bigint").alias("n"))),
-        F.when(_usable(F.col("parcelid")),
-               F.struct(F.lit(TIER_ADDRESS_PARCEL).alias("tier"), F.col("parcelid").alias("s"),
-                        F.lit(None).cast("bigint").alias("n"))),
-        F.when(F.col("addnum").isNotNull() & _usable(F.col("roadname")),
-               F.struct(F.lit(TIER_STREET).alias("tier"), F.col("roadname").alias("s"),
-                        F.col("addnum").cast("bigint").alias("n"))),
-    )
-    exploded = pts.select(F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"), "x", "y")
-    flat = exploded.select(F.col("k.tier").alias("tier"), F.col("k.s").alias("s"), F.col("k.n").alias("n"), "x", "y")
-    return _min_point(flat, ["tier", "s", "n"], "_p")
-
-
-def address_lookup(addrs: DataFrame, combined: DataFrame | None = None) -> DataFrame:
-    c = combined if combined is not None else address_lookups(addrs)
-    return c.where(F.col("tier") == TIER_ADDRESS).select(F.col("s").alias("_k2"), F.col("_p").alias("_p2"))
-
-
-def address_parcel_lookup(addrs: DataFrame, combined: DataFrame | None = None) -> DataFrame:
-    c = combined if combined is not None else address_lookups(addrs)
-    return c.where(F.col("tier") == TIER_ADDRESS_PARCEL).select(F.col("s").alias("_k3"), F.col("_p").alias("_p3"))
-
-
-def street_lookup(addrs: DataFrame, combined: DataFrame | None = None) -> DataFrame:
-    c = combined if combined is not None else address_lookups(addrs)
-    return c.where(F.col("tier") == TIER_STREET).select(F.col("n").alias("_n4"), F.col("s").alias("_s4"),
-                                                       F.col("_p").alias("_p4"))
+def _address_lookup(addrs: DataFrame, keys: dict[str, str], point: str) -> DataFrame:
+    """Smallest address point per key; ``keys`` gives the columns their new names."""
+    usable = addrs.select(*[F.col(c).alias(k) for c, k in keys.items()], F.col("geometry.x").alias("x"), F.col("geometry.y").alias("y"))
+    for k in keys.values():
+        usable = usable.where(_usable(F.col(k)))
+    return _min_point(usable, list(keys.values()), point)
 
 
 def build_lookups(parcels: DataFrame, addrs: DataFrame) -> dict[str, DataFrame]:
-    """The four tier lookups, one point per key. Build once and reuse them
+    """The four tier lookups, one point per key. Each reads only its own
+    columns, so none repeats the work of another. Build once and reuse them
     when the same layers locate many batches of permits."""
-    combined = address_lookups(addrs)
-    return {TIER_PARCEL: parcel_lookup(parcels), TIER_ADDRESS: address_lookup(addrs, combined),
-            TIER_ADDRESS_PARCEL: address_parcel_lookup(addrs, combined), TIER_STREET: street_lookup(addrs, combined)}
+    return {TIER_PARCEL: parcel_lookup(parcels),
+            TIER_ADDRESS: _address_lookup(addrs, {"fulladdress": "_k2"}, "_p2"),
+            TIER_ADDRESS_PARCEL: _address_lookup(addrs, {"parcelid": "_k3"}, "_p3"),
+            TIER_STREET: _address_lookup(addrs, {"addnum": "_n4", "roadname": "_s4"}, "_p4")}
 
 
 def locate(permits: DataFrame, parcels: DataFrame | None = None, addrs: DataFrame | None = None,

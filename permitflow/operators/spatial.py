@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from permitflow.functions.geometry import bbox, covers_by_edges, polygon_edge_rings, polygons_intersect
 
-
 GRID_FACTOR = 8
 CELLS_PER_SIDE = 8
 
@@ -64,34 +63,33 @@ def _levels_for(polygons: DataFrame, cell_size: float, geometry: str) -> int:
     return levels
 
 
-def polygon_cells(polygons: DataFrame, cell_size: float, geometry: str = "geometry",
-                  single_level: bool = False, levels: int | None = None) -> DataFrame:
-    """Explode each polygon into the grid cells of its bounding box (upper
-    edges included), keeping the box for a cheap pre-filter.
-
-    A polygon is keyed at the finest level ``_lv`` whose cells (``cell_size``
-    times ``GRID_FACTOR`` to the level) cover its box with at most about
-    ``CELLS_PER_SIDE`` per side, so an outsized polygon never explodes into
-    many rows. ``single_level`` keeps every polygon on the base grid;
-    ``levels`` caps the level (points must carry keys up to it).
-    """
-    base = float(cell_size)
-    with_box = polygons.withColumn("_bb", bbox(geometry)).where(F.col("_bb.minx").isNotNull())
+def home_level(cell_size: float, levels: int | None = None):
+    """The finest grid level on which the box ``_bb`` covers at most about ``CELLS_PER_SIDE`` cells per side."""
     extent = F.greatest(F.col("_bb.maxx") - F.col("_bb.minx"), F.col("_bb.maxy") - F.col("_bb.miny"))
-    if single_level:
-        level = F.lit(0)
-    else:
-        ratio = extent / F.lit(base * CELLS_PER_SIDE)
-        level = F.when(ratio > 1, F.ceil(F.log(float(GRID_FACTOR), ratio))).otherwise(F.lit(0)).cast("int")
-        if levels is not None:
-            level = F.least(level, F.lit(levels - 1))
-    with_level = with_box.withColumn("_lv", level)
-    size = F.lit(base) * F.pow(F.lit(float(GRID_FACTOR)), F.col("_lv"))
-    return (with_level
+    ratio = extent / F.lit(float(cell_size) * CELLS_PER_SIDE)
+    level = F.when(ratio > 1, F.ceil(F.log(float(GRID_FACTOR), ratio))).otherwise(F.lit(0)).cast("int")
+    return level if levels is None else F.least(level, F.lit(levels - 1))
+
+
+def _explode_cells(boxes: DataFrame, cell_size: float) -> DataFrame:
+    """One row per cell of level ``_lv`` that the box ``_bb`` touches, upper edges included."""
+    size = F.lit(float(cell_size)) * F.pow(F.lit(float(GRID_FACTOR)), F.col("_lv"))
+    return (boxes
             .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("_bb.minx") / size), F.floor(F.col("_bb.maxx") / size))))
             .withColumn("_cy", F.explode(F.sequence(F.floor(F.col("_bb.miny") / size), F.floor(F.col("_bb.maxy") / size)))))
 
 
+def polygon_cells(polygons: DataFrame, cell_size: float, geometry: str = "geometry", levels: int | None = None) -> DataFrame:
+    """Explode each polygon into the grid cells of its bounding box ``_bb``.
+
+    Cells are those of the polygon's ``home_level`` ``_lv`` (``cell_size`` times
+    ``GRID_FACTOR`` to the level), so an outsized polygon never explodes into
+    many rows. ``levels`` caps the level (points must carry keys up to it).
+    """
+    boxed = polygons.withColumn("_bb", bbox(geometry)).where(F.col("_bb.minx").isNotNull())
+    return _explode_cells(boxed.withColumn("_lv", home_level(cell_size, levels)), cell_size)
+
+
 def point_cells(x: str, y: str, cell_size: float, levels: int) -> F.Column:
     """The grid key of a location on every level: ``array<struct<_lv, _cx, _cy>>``."""
     keys = []
@@ -120,12 +118,15 @@ def locations_in_polygons(points: DataFrame, polygons: DataFrame, x: str = "x",
             .select("_x", "_y", F.explode(point_cells("_x", "_y", cell_size, levels)).alias("_c"))
             .select("_x", "_y", "_c._lv", "_c._cx", "_c._cy"))
     keep = [c for c in polygons.columns if c != geometry]
-    edged = polygons.withColumn("_edges", polygon_edge_rings(geometry))
-    cells = polygon_cells(edged, cell_size, geometry, levels=levels).drop(geometry)
-    pairs = locs.join(cells, ["_lv", "_cx", "_cy"])
-    pairs = pairs.where((F.col("_x") >= F.col("_bb.minx")) & (F.col("_x") <= F.col("_bb.maxx"))
-                        & (F.col("_y") >= F.col("_bb.miny")) & (F.col("_y") <= F.col("_bb.maxy")))
-    pairs = pairs.where(covers_by_edges("_edges", F.col("_x"), F.col("_y")))
+    shape = F.xxhash64(geometry)
+    boxes = (polygons.select(shape.alias("_shape"), bbox(geometry).alias("_bb")).where(F.col("_bb.minx").isNotNull())
+             .distinct().withColumn("_lv", home_level(cell_size, levels)))
+    near = (locs.join(_explode_cells(boxes, cell_size), ["_lv", "_cx", "_cy"])
+            .where((F.col("_x") >= F.col("_bb.minx")) & (F.col("_x") <= F.col("_bb.maxx"))
+                   & (F.col("_y") >= F.col("_bb.miny")) & (F.col("_y") <= F.col("_bb.maxy")))
+            .select("_x", "_y", "_shape"))
+    edged = polygons.select(*keep, shape.alias("_shape"), polygon_edge_rings(geometry).alias("_edges"))
+    pairs = near.join(edged, "_shape").where(covers_by_edges("_edges", F.col("_x"), F.col("_y")))
     return pairs.select(F.col("_x").alias(x), F.col("_y").alias(y), *keep)
 
 
@@ -143,21 +144,26 @@ def intersecting_pairs(polygons: DataFrame, key: str, geometry: str = "geometry"
                        cell_size: float | None = None) -> DataFrame:
     """Pairs ``(a, b)`` of row keys, a < b, whose polygons share a point.
 
-    Candidates come from shared grid cells and overlapping boxes; each pair
-    is tested once, in the smallest cell both boxes cover.
+    Every polygon has keys on its home level and all coarser ones, where it
+    covers few cells, and meets others on the coarser of both home levels. Of
+    pairs with overlapping boxes the shapes are fetched and tested once.
     """
-    if cell_size is None:
-        cell_size = choose_cell_size(polygons, geometry)
-    cells = polygon_cells(polygons.select(key, geometry), cell_size, geometry, single_level=True)
-    left = cells.select(F.col(key).alias("a"), F.col(geometry).alias("ga"), F.col("_bb").alias("ba"), "_cx", "_cy")
-    right = cells.select(F.col(key).alias("b"), F.col(geometry).alias("gb"), F.col("_bb").alias("bb"), "_cx", "_cy")
-    s = F.lit(float(cell_size))
-    cand = left.join(right, ["_cx", "_cy"]).where(F.col("a") < F.col("b"))
-    # Test a pair only in the cell holding the lower-left corner of the two
-    # boxes' overlap, so no pair is tested twice.
-    ox = F.greatest(F.col("ba.minx"), F.col("bb.minx"))
-    oy = F.greatest(F.col("ba.miny"), F.col("bb.miny"))
-    cand = cand.where((F.col("ba.minx") <= F.col("bb.maxx")) & (F.col("bb.minx") <= F.col("ba.maxx"))
-                      & (F.col("ba.miny") <= F.col("bb.maxy")) & (F.col("bb.miny") <= F.col("ba.maxy"))
-                      & (F.col("_cx") == F.floor(ox / s)) & (F.col("_cy") == F.floor(oy / s)))
-    return cand.where(polygons_intersect("ga", "gb")).select("a", "b")
+    cell_size, levels = (cell_size, _levels_for(polygons, cell_size, geometry)) if cell_size else grid_spec(polygons, geometry)
+    homes = (polygons.select(F.col(key).alias("key"), bbox(geometry).alias("_bb")).where(F.col("_bb.minx").isNotNull())
+             .withColumn("home", home_level(cell_size, levels)))
+    cells = _explode_cells(homes.withColumn("_lv", F.explode(F.sequence("home", F.lit(levels - 1)))), cell_size)
+    one = cells.select(F.col("key").alias("k1"), F.col("_bb").alias("b1"), F.col("home").alias("h1"), "_lv", "_cx", "_cy")
+    other = cells.where("home = _lv").select(F.col("key").alias("k2"), F.col("_bb").alias("b2"), F.col("home").alias("h2"), "_lv", "_cx", "_cy")
+    # A pair counts in the cell with the lower-left corner of the boxes' overlap only.
+    size = F.lit(float(cell_size)) * F.pow(F.lit(float(GRID_FACTOR)), F.col("_lv"))
+    near = (one.join(other, ["_lv", "_cx", "_cy"])
+            .where((F.col("k1") != F.col("k2")) & ((F.col("h1") < F.col("h2")) | (F.col("k1") < F.col("k2"))))
+            .where((F.col("b1.minx") <= F.col("b2.maxx")) & (F.col("b2.minx") <= F.col("b1.maxx"))
+                   & (F.col("b1.miny") <= F.col("b2.maxy")) & (F.col("b2.miny") <= F.col("b1.maxy"))
+                   & (F.col("_cx") == F.floor(F.greatest("b1.minx", "b2.minx") / size))
+                   & (F.col("_cy") == F.floor(F.greatest("b1.miny", "b2.miny") / size)))
+            .select(F.least("k1", "k2").alias("a"), F.greatest("k1", "k2").alias("b")).distinct())
+    shapes = polygons.select(key, geometry)
+    return (near.join(shapes.select(F.col(key).alias("a"), F.col(geometry).alias("ga")), "a")
+            .join(shapes.select(F.col(key).alias("b"), F.col(geometry).alias("gb")), "b")
+            .where(polygons_intersect("ga", "gb")).select("a", "b"))

@@ -4,6 +4,7 @@ plain-Python rules in ``tests/brute.py`` on the sf0.01 tables."""
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 
 import pytest
@@ -310,3 +311,27 @@ def test_cleaning_scan_prunes_columns_and_pushes_filters(spark, sf01):
     plan = cleaning.clean_city_report(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "work_description" not in plan and "contractor" not in plan
     assert "PushedFilters: [IsNotNull(permit_number)]" in plan
+
+
+def test_shapes_stay_out_of_the_cell_shuffle(spark):
+    points = spark.createDataFrame([(0.5, 0.5)], "x double, y double")
+    polygons = spark.createDataFrame([(1, _p(rect(0, 0, 1, 1)))], f"id int, geometry {POLY}")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = _plan(spatial.locations_in_polygons(points, polygons)).split("\n")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sent = [after for line, after in zip(lines, lines[1:]) if "Exchange hashpartitioning(_lv" in line]
+    assert len(sent) == 2 and not any("_edges" in line or "geometry" in line for line in sent)
+
+
+def test_outsized_pieces_meet_small_ones(spark):
+    pick = random.Random(3)
+    corners = [(pick.randrange(200), pick.randrange(200), pick.choice([1, 3, 30])) for _ in range(80)]
+    shapes = [(k, _p(rect(x, y, x + width, y + 2))) for k, (x, y, width) in enumerate(corners)]
+    shapes += [(100, _p(rect(-500, 50, 1500, 60))), (101, _p(rect(150, -900, 151, 900))), (102, _p(rect(5000, 0, 5001, 1)))]
+    frame = spark.createDataFrame(shapes, f"id int, geometry {POLY}")
+    want = sorted((a, b) for a, ga in shapes for b, gb in shapes if a < b and brute.polygons_meet(ga, gb))
+    for cell_size in (None, 1.0, 2.0, 500.0):
+        assert sorted(map(tuple, spatial.intersecting_pairs(frame, "id", cell_size=cell_size).collect())) == want
+    assert spatial.polygon_cells(frame.where("id >= 100"), 2.0).count() < 60
