@@ -71,3 +71,10 @@ LCC_PARAMS = {
     "false_northing_ft": 0.0,
     "ft_in_m": 0.3048,
 }
+
+# Beginnings of words in descriptions of building work that adds no dwelling.
+NO_DWELLING_WORDS = ["barn", "carport", "deck", "fence", "garage", "greenhouse", "pool", "porch", "remodel", "repair",
+                     "roof", "shed", "shop", "sign", "solar", "storage"]
+
+# Beginnings of words for a home of its own.
+HOME_WORDS = ["cabin", "dwelling", "home", "house", "residence", "townhom", "townhouse"]

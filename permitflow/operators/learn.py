@@ -3,8 +3,10 @@
 * ``predict_missing_dwellings``: city lines whose dwelling cell is empty or
   unreadable get a dwelling class (none, single, duplex, multi) learned from
   type code, construction type and description of the lines that have one.
+  A second model, of the same inputs, gives the count of buildings of three or more.
 * ``classify_county_descriptions``: county descriptions with no unit keyword
-  get a unit class learned from the descriptions the keyword rule labels.
+  get a unit class learned from the descriptions the keyword rule labels, with
+  the keyword itself taken out, and from outbuildings and repairs, which hold none.
 
 Both train Spark ML pipelines (distributed fitting, no data on the driver)
 and hold out a deterministic hash split for an accuracy check.
@@ -17,9 +19,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer, \
     StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from permitflow.constants import HOME_WORDS, NO_DWELLING_WORDS, UNIT_KEYWORD_ORDER
 from permitflow.operators.clean import with_line_fields
 from permitflow.operators.county import COUNTY_CORE, NEW_CONSTRUCTION, nullify_tokens
 from permitflow.operators.regions import dwelling_class
@@ -54,7 +58,7 @@ def city_training_lines(lines: DataFrame) -> DataFrame:
         F.concat(F.lit("code:"), F.col("code")).alias("code_name"),
         F.concat(F.lit("type:"), F.coalesce(F.col("construction_type"), F.lit("unknown"))).alias("construction"),
         F.coalesce(F.col("work_description"), F.lit("")).alias("description"),
-        label.alias("label_class"), (~known).alias("to_predict"))
+        label.alias("label_class"), F.when(known, F.col("dwellings")).alias("units"), (~known).alias("to_predict"))
 
 
 def _fit(pipeline: Pipeline, train: DataFrame):
@@ -76,56 +80,85 @@ def dwellings_pipeline(buckets: int = 1 << 12) -> Pipeline:
     ])
 
 
-def predict_missing_dwellings(lines: DataFrame) -> tuple[DataFrame, float]:
-    """Predicted dwelling class for lines whose count is missing or unreadable,
-    and the accuracy on held-out lines with known counts."""
+def count_error(rows: DataFrame, guess: Column) -> float:
+    """Mean distance of a guess from the known count; not a number without rows."""
+    error = rows.select(F.avg(F.abs(F.col("units") - guess))).first()[0]
+    return float("nan") if error is None else float(error)
+
+
+def predict_missing_dwellings(lines: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Predicted dwelling class and count for lines whose count is missing or
+    unreadable, and how well held-out lines with known counts were met:
+    ``accuracy`` of the class, and for buildings of three or more the mean
+    ``count_error`` next to ``median_error``, that of always guessing the median."""
     data = city_training_lines(lines)
-    labelled = data.where(~F.col("to_predict"))
-    train, test = held_out(labelled, "permit_number")
+    train, test = held_out(data.where(~F.col("to_predict")), "permit_number")
     labels, model = _fit(dwellings_pipeline(), train)
-    names = list(labels.labels)
-    scored_test = model.transform(labels.transform(test))
-    accuracy = scored_test.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=names)
+    tested = model.transform(labels.transform(test))
+    accuracy = tested.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+
+    several = F.col("label_class") == "multi"
+    large = model.transform(train.where(several)).select("features", F.log("units").alias("log_units"))
+    count, median = F.lit(3.0), 3.0
+    if not large.isEmpty():
+        # Counts spread over orders of magnitude, so their logarithm is fitted.
+        sizes = LinearRegression(labelCol="log_units", predictionCol="log_count", regParam=0.1).fit(large)
+        median = train.where(several).select(F.percentile_approx("units", 0.5)).first()[0]
+        tested, count = sizes.transform(tested), F.exp(F.least(F.col("log_count"), F.lit(float(large.agg(F.max("log_units")).first()[0]))))
+    count = F.greatest(F.round(count), F.lit(3)).cast("int")
+    quality = {"accuracy": float("nan") if accuracy is None else float(accuracy),
+               "count_error": count_error(tested.where(several), count), "median_error": count_error(tested.where(several), F.lit(median))}
+
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(labels.labels))
     scored = to_label.transform(model.transform(data.where(F.col("to_predict"))))
+    if not large.isEmpty():
+        scored = sizes.transform(scored)
     mapping = F.create_map(*[x for k, v in CLASS_DWELLINGS.items() for x in (F.lit(k), F.lit(v))])
-    out = scored.select(
+    return scored.select(
         "src_file", "src_row", "permit_number", "number_of_dwellings", "code", "predicted_class",
-        F.try_element_at(mapping, F.col("predicted_class")).cast("int").alias("predicted_dwellings"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
-    return out, float(accuracy) if accuracy is not None else float("nan")
+        F.coalesce(F.try_element_at(mapping, F.col("predicted_class")), count).cast("int").alias("predicted_dwellings"),
+        F.array_max(vector_to_array(F.col("probability"))).alias("confidence")), quality
 
 
 def county_descriptions(extracts: DataFrame) -> DataFrame:
-    """New-construction county rows with the keyword rule's class (null when
-    no keyword matches)."""
+    """New-construction county rows with the class they teach.
+
+    That is the keyword rule's. Without a keyword, names of homes teach ``single``
+    and outbuildings and repairs ``none``; all others have no class. An ``sf`` after a
+    number or inside a word is no keyword here. ``to_predict`` marks rows the
+    keyword rule cannot read. ``masked`` is the description without keywords, which
+    must not teach themselves, and without what a home comes with.
+    """
     df = nullify_tokens(extracts, skip=("extract",)).dropna(how="all", subset=COUNTY_CORE)
     df = df.where((F.col("type_of_work") == NEW_CONSTRUCTION) & F.col("description").isNotNull())
-    kw = unit_keyword("description")
-    units = keyword_units(kw)
-    label = F.when(kw == "multi", F.lit("multi")).otherwise(dwelling_class(units))
-    return df.select("extract", "permit_id", "description", label.alias("label_class"))
+    plain = F.regexp_replace(F.lower("description"), r"[0-9]+ *sf\b|\b[a-z]+sf[a-z]*", " ")
+    kw = unit_keyword(plain)
+    label = (F.when(kw == "multi", F.lit("multi")).when(kw.isNotNull(), dwelling_class(keyword_units(kw)))
+             .when(plain.rlike(rf"\b({'|'.join(NO_DWELLING_WORDS)})"), F.lit("none"))
+             .when(plain.rlike(rf"\b({'|'.join(HOME_WORDS)})"), F.lit("single")))
+    masks = rf"({'|'.join(UNIT_KEYWORD_ORDER)})|\b(w/|with\b|and\b).*"
+    return df.select("extract", "permit_id", "description", label.alias("label_class"), unit_keyword("description").isNull().alias("to_predict"),
+                     F.regexp_replace(plain, masks, " ").alias("masked"))
 
 
 def county_pipeline(buckets: int = 1 << 12) -> Pipeline:
     return Pipeline(stages=[
-        *_text_features("description", "desc", buckets),
+        *_text_features("masked", "desc", buckets),
         NaiveBayes(featuresCol="desc_tf", modelType="multinomial", smoothing=1.0),
     ])
 
 
-def classify_county_descriptions(extracts: DataFrame) -> tuple[DataFrame, float]:
-    """Unit class for county descriptions the keyword rule cannot read, and
-    the held-out accuracy on descriptions it can."""
+def classify_county_descriptions(extracts: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Unit class for county descriptions the keyword rule cannot read, and the
+    held-out ``accuracy`` next to ``majority``, that of always naming the commonest class."""
     data = county_descriptions(extracts)
-    labelled = data.where(F.col("label_class").isNotNull())
-    train, test = held_out(labelled, "permit_id")
+    train, test = held_out(data.where(F.col("label_class").isNotNull()), "permit_id")
     labels, model = _fit(county_pipeline(), train)
     names = list(labels.labels)
-    accuracy = model.transform(labels.transform(test)).select(
-        F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    met = model.transform(labels.transform(test)).select(
+        F.avg((F.col("prediction") == F.col("label")).cast("double")), F.avg((F.col("label") == 0).cast("double"))).first()
+    quality = {k: float("nan") if v is None else float(v) for k, v in zip(("accuracy", "majority"), met)}
     scored = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=names).transform(
-        model.transform(data.where(F.col("label_class").isNull())))
-    out = scored.select("extract", "permit_id", "description", "predicted_class",
-                        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
-    return out, float(accuracy) if accuracy is not None else float("nan")
+        model.transform(data.where("to_predict")))
+    return scored.select("extract", "permit_id", "description", "predicted_class",
+                         F.array_max(vector_to_array(F.col("probability"))).alias("confidence")), quality
