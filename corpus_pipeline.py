@@ -17,7 +17,10 @@ from permitflow.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose lines are mostly junk, as learnt from the labelled documents."""
+    """Drop documents whose lines are mostly junk, as learnt from the labelled documents.
+
+    A null text is judged as an empty one, and repeated rows alike.
+    """
     labels = read_table(spark, sf_dir, "labels").select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
     model = line_quality.fit(*scoring.labelled_sample(docs, labels, 1600))
     return scoring.keep_texts(docs, model, 0.5)
@@ -32,24 +35,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     from_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
     same_id = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last(), *[c for c in docs.columns if c not in ("doc_id", "text")])
-    docs = (docs.withColumn("doc_id", F.coalesce("doc_id", from_text)).withColumn("place", F.row_number().over(same_id))
-            .where("place = 1").select(*docs.columns))
+    place = "_".join(["place", *docs.columns])  # longer than any column's name, so it replaces none
+    docs = (docs.withColumn("doc_id", F.coalesce("doc_id", from_text)).withColumn(place, F.row_number().over(same_id))
+            .where(F.col(place) == 1).select(*docs.columns))
     groups = simhash.near_duplicate_groups(docs)
     return docs.join(groups.where("id = group_id").select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that consist of benchmark passages to a twentieth or more."""
+    """Drop documents that consist of benchmark passages to a twentieth or more. Null and empty texts stay."""
     found = decontaminate.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
     bad = found.where(decontaminate.is_contaminated(F.col("n_hit"), F.col("n_words"))).select(F.col("id").alias("doc_id"))
     return docs.join(bad, "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources reach their target shares."""
+    """Repeat or leave out documents so that sources reach their target shares.
+
+    Documents without words, null texts among them, add nothing to any share. A
+    null source is one of its own. Ids must be unique, as the stage for
+    near-duplicates leaves them.
+    """
     mixed = mixing.mix(docs.select("doc_id", "source", word_count("text").alias("size")), "size")
-    copies = mixed.where("copies > 0").select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy"))
-    return docs.join(copies, "doc_id").select(*docs.columns)
+    copies = mixed.where("copies > 0").select(F.col("id").alias("doc_id"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return docs.join(copies.select("doc_id"), "doc_id").select(*docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
