@@ -36,22 +36,24 @@ def line_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarra
     own = np.zeros((len(flat), _OWN))
     for k in range(len(_SIGNS)):
         own[:, k] = np.add.reduceat(kind == k, starts, dtype=np.int64) / lengths
-    # Words that repeat the word before them, judged by length and first bytes.
+    # Words that repeat the word before them in the same text, by a hash of all their bytes.
     gap = (data == 32) | (data == 10)
     first = np.flatnonzero(~gap & np.concatenate([[True], gap[:-1]]))
     size = np.flatnonzero(gap & ~np.concatenate([[True], gap[:-1]])) - first
-    mark = size.astype(np.uint64)
-    for k in range(8):
-        mark = mark * np.uint64(257) + np.where(k < size, data[np.minimum(first + k, len(data) - 1)], 0).astype(np.uint64)
+    inside = np.flatnonzero(~gap)
+    powers = np.cumprod(np.full(size.max(initial=0) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    codes = (data[inside].astype(np.uint64) + np.uint64(1)) * powers[inside - np.repeat(first, size)]
+    mark = np.add.reduceat(codes, np.cumsum(size) - size) if len(first) else codes
+    text = np.repeat(np.arange(len(texts)), counts)
+    owner = text[np.searchsorted(starts, first, "right") - 1]
     again = np.zeros(len(data) + 1)
-    again[first[1:]] = mark[1:] == mark[:-1]
+    again[first[1:]] = (mark[1:] == mark[:-1]) & (owner[1:] == owner[:-1])
     words = np.zeros(len(data) + 1)
     words[first] = 1
     n_words = np.maximum(np.add.reduceat(words[:-1], starts), 1)
     own[:, -3] = np.add.reduceat(again[:-1], starts) / n_words
     own[:, -2] = np.minimum(lengths / n_words / 10, 3)
     own[:, -1] = np.log1p(lengths) / 5
-    text = np.repeat(np.arange(len(texts)), counts)
     before, after = np.zeros_like(own), np.zeros_like(own)
     same = (text[1:] == text[:-1])[:, None]
     before[1:], after[:-1] = own[:-1] * same, own[1:] * same

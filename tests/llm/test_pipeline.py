@@ -32,3 +32,19 @@ def test_repeated_and_missing_ids(spark):
     assert kept.select("doc_id").where("doc_id is not null").distinct().count() == 4
     mixed = corpus_pipeline.mix_sources(spark, kept, "")
     assert {r.text for r in mixed.collect()} == {r.text for r in kept.collect()}
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    text = lambda k: " ".join(hashlib.sha256(f"{k} {n}".encode()).hexdigest()[:7] for n in range(80))
+    rows = [(k, text(k), "web", place, 7 + k, k) for k, place in enumerate(["Rome", "Oslo", "Rome"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, place string, copy long, size long")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources):
+        docs = stage(spark, docs, "")
+        assert sorted(map(tuple, docs.distinct().collect())) == rows
+
+
+def test_no_documents(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, f"{data_root}/sf0.001")
+        assert docs.count() == 0

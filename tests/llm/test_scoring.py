@@ -29,6 +29,16 @@ def test_held_out_accuracy(spark, data_root, module, label, sample, least):
     assert [0 <= r.score <= 1 for r in score_texts(odd, model).collect()] == [True] * 6
 
 
+def test_line_features_of_repeated_words():
+    text, again = b"beta gamma delta", len(line_quality._SIGNS)
+    alone, _, _ = line_quality.line_features([text])
+    after, _, _ = line_quality.line_features([b"alpha beta", text])
+    assert alone[0].tolist() == after[1].tolist()
+    share = lambda t: line_quality.line_features([t])[0][0, again]
+    assert share(b"word word more") == share(b"internationally internationally x") == 1 / 3
+    assert share(b"internationally internationales x") == 0
+
+
 @pytest.mark.parametrize("module", [line_quality, toxicity])
 def test_nothing_to_learn_from(module):
     model = module.fit([], np.zeros(0))
