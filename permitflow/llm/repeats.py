@@ -2,30 +2,37 @@
 
 A passage is ``length`` bytes. Every such window of a text belongs to the
 smallest hash among the short byte strings inside it, so equal windows always
-meet under the same hash. Only stretches under hashes that several documents
-have are compared, each different one once: a suffix array over their bytes,
-built by induced sorting, puts equal windows side by side.
+meet under the same hash. Documents are handled in blocks of a few megabytes.
+A block first sends out its different hashes, then, for those that other texts
+have too, each different stretch of text once. A suffix array over the stretches
+of a hash, built by induced sorting, puts equal windows side by side. Only places
+and the smallest ids come back, so a passage of very many documents costs one row
+a block, and texts are shuffled once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from permitflow.llm.decontaminate import join_ranges
-
 _GRAM = 16
+_SLICE = 1 << 20
 _LOAD = 4 << 20
-_RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-_FOUND = pa.schema([("digest", pa.binary()), ("least", pa.int64()), ("ranges", _RANGES)])
-_RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("spans", _RANGES)])
+_CROWD = 20_000  # texts with one hash from which its windows are told apart by further hashes
+_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+_RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("spans", _SPANS)])
+_HASHES = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("hashes", pa.binary()), ("times", pa.binary())])
+_SHARED = pa.schema([("block", pa.int64()), ("hashes", pa.binary()), ("crowded", pa.binary())])
+_PIECES = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("facts", pa.binary()), ("places", pa.binary()), ("pieces", pa.binary())])
+_RUNS = pa.schema([("block", pa.int64()), ("runs", pa.binary())])
 
 
-def window_hashes(text: bytes, length: int) -> np.ndarray:
+def window_hashes(text: bytes, length: int, seed: int = 0) -> np.ndarray:
     """For every window of ``length`` bytes the smallest hash of a 16-byte string in it."""
     if len(text) < length:
         return np.zeros(0, np.int64)
@@ -34,6 +41,7 @@ def window_hashes(text: bytes, length: int) -> np.ndarray:
     while size < _GRAM:
         code = code[:-size] * power + code[size:]
         power, size = power * power, 2 * size
+    code ^= np.uint64(seed)
     code = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     code ^= code >> np.uint64(32)
     width, size = length - _GRAM + 1, 1
@@ -44,10 +52,24 @@ def window_hashes(text: bytes, length: int) -> np.ndarray:
     return (np.minimum(code[:len(code) - rest], code[rest:]) if rest else code).view(np.int64)
 
 
-def stretches(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First window and number of windows of every run with the same hash."""
-    first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])) if len(hashes) else np.zeros(0, np.int64)
-    return first, np.diff(np.append(first, len(hashes)))
+def stretches(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first window, number of windows and text of every run of windows with the same hash.
+
+    ``data`` are texts of at least ``length`` bytes on end. Runs stay within one
+    text and are also cut at every million bytes, so that long texts take no
+    more memory than short ones.
+    """
+    edges, found = np.concatenate([ends, ends - length + 1]), []
+    for low in range(0, len(data) - length + 1, _SLICE):
+        value = window_hashes(data[low:low + _SLICE + length - 1], length)
+        change = np.append(True, value[1:] != value[:-1])
+        change[edges[(edges > low) & (edges < low + len(value))] - low] = True
+        first = np.flatnonzero(change)
+        found.append((value[first], first + low, np.diff(np.append(first, len(value)))))
+    value, first, count = map(np.concatenate, zip(*found)) if found else [np.zeros(0, np.int64)] * 3
+    text = np.searchsorted(ends, first, "right")
+    inside = first + length <= ends[text]
+    return value[inside], first[inside], count[inside], text[inside]
 
 
 def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
@@ -95,8 +117,8 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([part for f, r in zip(falling, rising) for part in (f, r[::-1])])
 
 
-def repeated_windows(pieces: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For every piece, which of its windows also occur in a piece with a smaller owner."""
+def window_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
+    """For every window of every piece the smallest owner of a piece that has it."""
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
     ends = np.cumsum(sizes)
@@ -109,121 +131,204 @@ def repeated_windows(pieces: list[bytes], owners: np.ndarray, length: int) -> li
         word = words[order + k].copy().view(np.uint64).ravel()
         same &= word[1:] == word[:-1]
     groups = np.flatnonzero(np.concatenate([[True], ~same]))
-    owner = owners[piece[order]]
-    least = np.repeat(np.minimum.reduceat(owner, groups), np.diff(np.append(groups, len(order))))
-    found = np.zeros(len(data), bool)
-    found[order] = least < owner
-    return [f[:len(f) - length + 1] for f in np.split(found, ends[:-1])]
-
+    least = np.zeros(len(data), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(owners[piece[order]], groups), np.diff(np.append(groups, len(order))))
+    return [part[:len(part) - length + 1] for part in np.split(least, ends[:-1])]
 
-def _compare(rows: list[tuple[int, bytes, int]], length: int) -> list[list[dict[str, int]]]:
-    """For each of the different pieces in ``rows (value, piece, least)`` the ranges of bytes that another with a smaller id has too."""
-    variants: dict[int, int] = {}
-    for value, _, _ in rows:
-        variants[value] = variants.get(value, 0) + 1
-    varied = [k for k, row in enumerate(rows) if variants[row[0]] > 1]
-    ranges: list[list[dict[str, int]]] = [[] for _ in rows]
-    if varied:
-        for k, found in zip(varied, repeated_windows([rows[k][1] for k in varied], np.array([rows[k][2] for k in varied]), length)):
-            edge = np.flatnonzero(np.diff(found.astype(np.int8), prepend=0, append=0))
-            ranges[k] = [{"start": start, "end": end + length - 1} for start, end in zip(edge[::2].tolist(), edge[1::2].tolist())]
-    return ranges
 
+def piece_runs(pieces: dict[tuple[int, bytes], int], length: int) -> dict[tuple[int, bytes], list[tuple[int, int, int]]]:
+    """Runs ``(first window, end, smallest id)`` of each piece, given as ``(hash, piece): smallest id``.
 
-def different_pieces(pieces: DataFrame) -> DataFrame:
-    """Each piece once, with the smallest and largest id that has it, however many documents share it."""
-    return pieces.groupBy("value", "piece").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-
-
-def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    A piece that is the only one under its hash is one run.
+    """
+    runs: dict[tuple[int, bytes], list[tuple[int, int, int]]] = {}
+    load: list[tuple[int, bytes]] = []
+
+    def settle() -> None:
+        owners = np.array([pieces[key] for key in load])
+        for key, least in zip(load, window_owners([piece for _, piece in load], owners, length)):
+            first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+            runs[key] = list(zip(first.tolist(), [*first[1:].tolist(), len(least)], least[first].tolist()))
+        load.clear()
+
+    keys, size, at = sorted(pieces), 0, 0
+    while at < len(keys):
+        end = at + 1
+        while end < len(keys) and keys[end][0] == keys[at][0]:
+            end += 1
+        if end == at + 1:
+            runs[keys[at]] = [(0, len(keys[at][1]) - length + 1, pieces[keys[at]])]
+        else:
+            load += keys[at:end]
+            size += sum(len(piece) for _, piece in keys[at:end])
+        if size >= _LOAD:
+            settle()
+            size = 0
+        at = end
+    if load:
+        settle()
+    return runs
+
+
+def _parts(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Splits hashes evenly: every part that occurs, with the positions of its hashes."""
+    part = ((hashes.view(np.uint64) & np.uint64(0xFFFFFFFF)) * np.uint64(parts)) >> np.uint64(32)
+    order = np.argsort(part, kind="stable")
+    own, first = np.unique(part[order], return_index=True)
+    return zip(own.tolist(), np.split(order, first[1:]))
+
+
+def _different(table: pa.Table) -> tuple[dict[bytes, int], bytes, np.ndarray]:
+    """A block's different texts in a fixed order with their smallest ids, the texts on end and where each ends."""
+    least: dict[bytes, int] = {}
+    for owner, text in zip(table["id"].to_pylist(), table["text"].to_pylist()):
+        least[text] = min(owner, least.get(text, owner))
+    least = dict(sorted(least.items()))
+    return least, b"".join(least), np.cumsum([len(text) for text in least])
+
+
+def _joined(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(v for v in column.to_pylist() if v), np.int64)
+
+
+def _earlier(table: pa.Table) -> dict[bytes, int]:
+    """Smallest ids of texts that several blocks have, by digest."""
+    return {d: i for d, i in zip(table["digest"].to_pylist(), table["least"].to_pylist()) if d}
+
+
+def block_pieces(data: bytes, ends: np.ndarray, shared: np.ndarray, crowded: np.ndarray, length: int) -> dict[tuple[int, bytes], list[int]]:
+    """Every different stretch under a shared hash, with all its places in the block.
+
+    Where very many texts have a hash, two more hashes of each window split it up.
+    """
+    pieces: dict[tuple[int, bytes], list[int]] = {}
+    value, first, count, _ = stretches(data, ends, length)
+    pick = np.isin(value, shared)
+    value, first, count = value[pick], first[pick], count[pick]
+    for v, f, c, split in zip(value.tolist(), first.tolist(), count.tolist(), np.isin(value, crowded).tolist()):
+        piece = data[f:f + c + length - 1]
+        if not split:
+            pieces.setdefault((v, piece), []).append(f)
+            continue
+        finer = window_hashes(piece, length, 1 << 40) * 31 + window_hashes(piece, length, 1 << 50) + v
+        starts = np.flatnonzero(np.append(True, finer[1:] != finer[:-1]))
+        for own, low, high in zip(finer[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), c]):
+            pieces.setdefault((own, piece[low:high + length - 1]), []).append(f + low)
+    return pieces
+
+
+def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", block_bytes: int = 8 << 20) -> DataFrame:
     """One row ``(id, n_bytes, kept, spans)`` per document.
 
     ``spans`` are the maximal byte ranges covered by windows of ``length``
     bytes that also start in a document with a smaller id, ``kept`` the bytes
-    outside them. Exact copies of an earlier text go whole and take no part in the
-    comparison. A null text is empty. Rows that share an id are one document
+    outside them. A null text is empty. Rows that share an id are one document
     to this rule, so they lose nothing to each other, and rows without an id
-    stay whole.
+    stay whole. A task holds about ``block_bytes`` of text at a time, or one
+    longer document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    # Every join below is an outer one on the same exchange, so texts are shuffled once.
-    by_id = texts.repartition("id")
-    digest = F.sha2("text", 256)
-    whole = texts.where((F.octet_length("text") >= length) & F.col("id").isNotNull()).select("id", digest.alias("digest"))
-    copies = (whole.withColumn("least", F.min("id").over(Window.partitionBy("digest"))).where("least < id")
-              .groupBy("id").agg(F.collect_set("digest").alias("copied")))
-    copied = F.coalesce(F.array_contains("copied", digest), F.lit(False))
-    marked = by_id.join(copies, "id", "left").withColumn("copy", copied).select("id", "text", "copy")
-
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for owner, text, copy in zip(*batch.columns):
-                if copy.as_py() or not owner.is_valid:
-                    continue
-                if len(own := np.unique(window_hashes(text.as_py(), length))):
-                    yield pa.RecordBatch.from_arrays([pa.array(own), pa.repeat(owner, len(own))], ["value", "id"])
-
-    together = Window.partitionBy("value")
-    shared = (marked.mapInArrow(hashes, "value long, id long")
-              .withColumns({"least": F.min("id").over(together), "most": F.max("id").over(together)}).where("least < most")
-              .groupBy("id").agg(F.collect_list("value").alias("shared")))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for owner, text, copy, values in zip(*batch.columns):
-                if copy.as_py() or not values.is_valid:
-                    continue
-                text = text.as_py()
-                own = window_hashes(text, length)
-                first, count = stretches(own)
-                pick = np.isin(own[first], values.values.to_numpy())
-                first, count = first[pick], count[pick]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(own[first]), pa.repeat(owner, len(first)), pa.array(first),
-                    pa.array([text[f:f + c + length - 1] for f, c in zip(first.tolist(), count.tolist())], pa.binary())], ["value", "id", "first", "piece"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            # A piece of one document that shares nothing needs no answer.
-            out = [{"digest": row[4], "least": row[2], "ranges": ranges}
-                   for row, ranges in zip(rows, _compare([row[:3] for row in rows], length)) if ranges or row[2] < row[3]]
-            return pa.RecordBatch.from_pylist(out, _FOUND)
-
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if size >= _LOAD and row[0] != rows[-1][0]:
-                    yield flush()
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[1])
-        if rows:
-            yield flush()
-
-    pieces = marked.join(shared, "id", "left").select("id", "text", "copy", "shared").mapInArrow(cut, "value long, id long, first long, piece binary")
-    piece_digest = F.unhex(F.sha2("piece", 256)).alias("digest")
-    found = (different_pieces(pieces).select("value", "piece", "least", "most", piece_digest)
-             .repartition("value").sortWithinPartitions("value")
-             .mapInArrow(compare, "digest binary, least long, ranges array<struct<start:long,end:long>>"))
-    # Only positions go to this join, so a passage of very many documents can be split over tasks.
-    places = pieces.select("id", "first", F.octet_length("piece").alias("size"), piece_digest)
-    whole_piece = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("end")))
-    spans = (places.join(found, "digest")
-             .select("id", "first", F.explode(F.when(F.col("least") < F.col("id"), whole_piece).otherwise(F.col("ranges"))).alias("range"))
-             .groupBy("id").agg(F.collect_list(F.col("first") + F.col("range.start")).alias("starts"),
-                                F.collect_list(F.col("first") + F.col("range.end")).alias("ends")))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for owner, text, copy, starts, ends in zip(*(c.to_pylist() for c in batch.columns)):
-                ranges, kept, at = join_ranges([(0, len(text))] if copy else zip(starts or (), ends or ())), [], 0
-                for r in ranges:
-                    kept.append(text[at:r["start"]])
-                    at = r["end"]
-                out.append({"id": owner, "n_bytes": len(text), "kept": b"".join([*kept, text[at:]]), "spans": ranges})
-            yield pa.RecordBatch.from_pylist(out, _RESULT)
-
-    return marked.join(spans, "id", "left").select("id", "text", "copy", "starts", "ends").mapInArrow(
-        remove, "id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>")
+    parts = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // block_bytes + 1
+    compared = F.col("id").isNotNull() & (F.octet_length("text") >= length)
+    blocks = texts.where(compared).withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
+    copies = (blocks.groupBy(F.unhex(F.sha2("text", 256)).alias("digest")).agg(F.min("id").alias("least"), F.collect_set("block").alias("blocks"))
+              .where(F.size("blocks") > 1).select(F.explode("blocks").alias("block"), "digest", "least"))
+
+    def outline(table: pa.Table) -> pa.Table:
+        _, data, ends = _different(table)
+        value, _, _, text = stretches(data, ends, length)
+        order = np.argsort(value, kind="stable")
+        value, text = value[order], text[order]
+        once = np.append(True, (value[1:] != value[:-1]) | (text[1:] != text[:-1]))
+        value, times = np.unique(value[once], return_counts=True)
+        times = np.minimum(times, 255).astype(np.uint8)
+        return pa.Table.from_pylist([{"part": part, "block": table["block"][0].as_py(), "hashes": value[at].tobytes(), "times": times[at].tobytes()}
+                                     for part, at in _parts(value, parts)], _HASHES)
+
+    def meet(table: pa.Table) -> pa.Table:
+        sent = [np.frombuffer(v, np.int64) for v in table["hashes"].to_pylist()]
+        _, at = np.unique(np.concatenate(sent), return_inverse=True)
+        texts_with = np.bincount(at, np.frombuffer(b"".join(table["times"].to_pylist()), np.uint8))[at]
+        cuts = np.cumsum([len(v) for v in sent])[:-1]
+        return pa.Table.from_pylist([{"block": block, "hashes": v[n > 1].tobytes(), "crowded": v[n >= _CROWD].tobytes()}
+                                     for block, v, n in zip(table["block"].to_pylist(), sent, np.split(texts_with, cuts)) if (n > 1).any()], _SHARED)
+
+    def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(table) or not len(answers):
+            return _PIECES.empty_table()
+        least, data, ends = _different(table)
+        earlier = _earlier(answers)
+        first_here = np.array([earlier.get(hashlib.sha256(text).digest(), own) >= own for text, own in least.items()])
+        starts, owners = ends - [len(text) for text in least], np.array(list(least.values()))
+        kept = np.flatnonzero(first_here)
+        # Copies of a text in another block are left out; places still count from the start of the block.
+        sizes = (ends - starts)[kept]
+        shift = starts[kept] - (np.cumsum(sizes) - sizes)
+        own_ends = np.cumsum(sizes)
+        found = block_pieces(b"".join(data[starts[k]:ends[k]] for k in kept), own_ends, _joined(answers["hashes"]), _joined(answers["crowded"]), length)
+        if not found:
+            return _PIECES.empty_table()
+        keys, counts = list(found), np.array([len(p) for p in found.values()])
+        places = np.fromiter((p for ps in found.values() for p in ps), np.int64)
+        text = np.searchsorted(own_ends, places, "right")
+        places, begin = places + shift[text], np.cumsum(counts) - counts
+        owner = owners[kept][text]
+        facts = np.stack([np.array([v for v, _ in keys]), np.array([len(p) for _, p in keys]), counts,
+                          np.minimum.reduceat(owner, begin), np.maximum.reduceat(owner, begin)], 1)
+        piece_places = np.split(places, begin[1:])
+        return pa.Table.from_pylist([{"part": part, "block": table["block"][0].as_py(), "facts": facts[at].tobytes(),
+                                      "places": np.concatenate([piece_places[k] for k in at.tolist()]).tobytes(),
+                                      "pieces": b"".join(keys[k][1] for k in at.tolist())} for part, at in _parts(facts[:, 0].copy(), parts)], _PIECES)
+
+    def compare(table: pa.Table) -> pa.Table:
+        least: dict[tuple[int, bytes], int] = {}
+        sent = []
+        for block, facts, places, data in zip(*(table[name].to_pylist() for name in ("block", "facts", "places", "pieces"))):
+            at, entries, places = 0, [], np.frombuffer(places, np.int64).tolist()
+            begin = 0
+            for value, size, count, low, high in np.frombuffer(facts, np.int64).reshape(-1, 5).tolist():
+                key = value, data[at:at + size]
+                least[key] = min(low, least.get(key, low))
+                entries.append((key, high, places[begin:begin + count]))
+                at, begin = at + size, begin + count
+            sent.append((block, entries))
+        runs = piece_runs(least, length)
+        out = []
+        for block, entries in sent:
+            found = [(p + first, p + end, own) for key, high, places in entries for first, end, own in runs[key] if own < high for p in places]
+            if found:
+                out.append({"block": block, "runs": np.array(found, np.int64).tobytes()})
+        return pa.Table.from_pylist(out, _RUNS)
+
+    def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
+        least, data, ends = _different(table)
+        earlier = _earlier(answers)
+        owners = np.array(list(least.values()))
+        start, end, own = _joined(answers["runs"]).reshape(-1, 3).T
+        repeated = own < owners[np.searchsorted(ends, start, "right")]
+        depth = np.bincount(start[repeated], minlength=len(data) + 1) - np.bincount(end[repeated] + length - 1, minlength=len(data) + 1)
+        gone = np.cumsum(depth)[:-1] > 0
+        place = dict(zip(least, ends.tolist()))
+        out = []
+        for owner, text in zip(table["id"].to_pylist(), table["text"].to_pylist()):
+            if min(least[text], earlier.get(hashlib.sha256(text).digest(), owner)) < owner:
+                out.append({"id": owner, "n_bytes": len(text), "kept": b"", "spans": [{"start": 0, "end": len(text)}]})
+                continue
+            lost = gone[place[text] - len(text):place[text]]
+            edge = np.flatnonzero(np.diff(lost.astype(np.int8), prepend=0, append=0)).tolist()
+            bounds = [0, *edge, len(text)]
+            out.append({"id": owner, "n_bytes": len(text), "kept": b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])),
+                        "spans": [{"start": a, "end": b} for a, b in zip(edge[::2], edge[1::2])]})
+        return pa.Table.from_pylist(out, _RESULT)
+
+    by_block = blocks.groupBy("block")
+    shared = (by_block.applyInArrow(outline, "part long, block long, hashes binary, times binary")
+              .groupBy("part").applyInArrow(meet, "block long, hashes binary, crowded binary"))
+    runs = (by_block.cogroup(shared.unionByName(copies, allowMissingColumns=True).groupBy("block"))
+            .applyInArrow(cut, "part long, block long, facts binary, places binary, pieces binary")
+            .groupBy("part").applyInArrow(compare, "block long, runs binary"))
+    result = "id long, n_bytes long, kept binary, spans array<struct<start:long,end:long>>"
+    removed = by_block.cogroup(runs.unionByName(copies, allowMissingColumns=True).groupBy("block")).applyInArrow(remove, result)
+    whole = texts.where(~compared).select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.col("text").alias("kept"),
+                                          F.from_json(F.lit("[]"), "array<struct<start:long,end:long>>").alias("spans"))
+    return removed.unionByName(whole)

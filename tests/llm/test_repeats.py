@@ -7,7 +7,7 @@ import random
 
 import numpy as np
 
-from permitflow.llm.repeats import different_pieces, remove_repeats, suffix_order
+from permitflow.llm.repeats import block_pieces, piece_runs, remove_repeats, suffix_order, window_hashes
 
 
 def test_suffix_order():
@@ -44,18 +44,41 @@ def test_removes_what_earlier_documents_have(spark):
     docs += [(200 + i, shared[4]) for i in range(20)] + [(300, "x" * 300), (301, "x" * 49), (302, "x" * 50), (303, "ab" * 80), (304, "ab" * 70)]
     docs += [(305, None), (306, ""), (307, make(49)), (-5, shared[3]), (400, "y" * 99 + make(60)), (400, "y" * 99)]
     frame = spark.createDataFrame([(i, t, "c") for i, t in docs], "doc_id long, text string, spans string")
-    got = remove_repeats(frame).collect()
     want = plain([(i, (t or "").encode()) for i, t in docs], 50)
-    assert sorted((r.id, bytes(r.kept), len(r.spans)) for r in got) == want
+    for block in (8 << 20, 3000):
+        got = remove_repeats(frame, block_bytes=block).collect()
+        assert sorted((r.id, bytes(r.kept), len(r.spans)) for r in got) == want
     lone = remove_repeats(spark.createDataFrame([(None, "z" * 99), (1, "z" * 99)], "doc_id long, text string")).collect()
     assert {len(r.kept) for r in lone} == {99}
     assert remove_repeats(frame.limit(0)).count() == 0
 
 
-def test_a_passage_of_very_many_documents_is_compared_once(spark):
-    pieces = spark.range(100_000).selectExpr("7L as value", "id + 3 as id", "id % 5 as first", "cast(repeat('ab', 30 + int(id = 9)) as binary) as piece")
-    assert sorted((len(r.piece), r.least, r.most) for r in different_pieces(pieces).collect()) == [(60, 3, 100_002), (62, 12, 12)]
+def test_a_passage_of_very_many_documents_is_sent_once():
+    passage = b"What a third of all documents begin with, and a little more of it. "
+    data, ends = passage * 5000, np.arange(1, 5001) * len(passage)
+    hashes = np.unique(window_hashes(passage, 50))
+    for crowded in (hashes[:0], hashes):
+        pieces = block_pieces(data, ends, hashes, crowded, 50)
+        assert len(pieces) <= len(passage) - 49 and {len(places) for places in pieces.values()} == {5000}
+        assert sum(len(piece) - 49 for _, piece in pieces) == len(passage) - 49
+    assert block_pieces(data, ends, hashes[:0], hashes[:0], 50) == {}
+
+
+def test_runs_name_the_smallest_id_of_every_window():
+    a, b = b"x" * 9 + b"abcdefgh" * 8, b"abcdefgh" * 8 + b"y" * 9
+    runs = piece_runs({(1, a): 4, (1, b): 2, (2, a): 7}, 50)
+    assert runs[1, b] == [(0, 24, 2)] and runs[2, a] == [(0, 24, 7)]
+    assert runs[1, a] == [(0, 9, 4), (9, 24, 2)]
+
+
+def test_small_blocks_and_crowded_hashes_give_the_same(spark, monkeypatch):
+    from permitflow.llm import repeats
     passage = "What a third of all documents begin with, and a little more of it. "
     docs = [(i, passage * (i % 3 == 0) + hashlib.sha256(str(i).encode()).hexdigest()) for i in range(900)]
     got = remove_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert sorted((r.id, bytes(r.kept), len(r.spans)) for r in got) == plain([(i, text.encode()) for i, text in docs], 50)
+    few = spark.createDataFrame(docs, "doc_id long, text string")
+    small = remove_repeats(few, block_bytes=4000).collect()
+    assert sorted(small) == sorted(got)
+    monkeypatch.setattr(repeats, "_CROWD", 2)
+    assert sorted(remove_repeats(few, block_bytes=4000).collect()) == sorted(got)
