@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 _GRAM = 16
 _SLICE = 1 << 20
 _LOAD = 4 << 20
-_CROWD = 20_000  # texts with one hash from which its windows are told apart by further hashes
+_CROWD = 20_000  # stretches with one hash from which its windows are told apart by further hashes
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _RESULT = pa.schema([("id", pa.int64()), ("n_bytes", pa.int64()), ("kept", pa.binary()), ("spans", _SPANS)])
 _HASHES = pa.schema([("part", pa.int64()), ("block", pa.int64()), ("hashes", pa.binary()), ("times", pa.binary())])
@@ -199,7 +199,7 @@ def _earlier(table: pa.Table) -> dict[bytes, int]:
 def block_pieces(data: bytes, ends: np.ndarray, shared: np.ndarray, crowded: np.ndarray, length: int) -> dict[tuple[int, bytes], list[int]]:
     """Every different stretch under a shared hash, with all its places in the block.
 
-    Where very many texts have a hash, two more hashes of each window split it up.
+    Where very many stretches have a hash, two more hashes of each window split it up.
     """
     pieces: dict[tuple[int, bytes], list[int]] = {}
     value, first, count, _ = stretches(data, ends, length)
@@ -240,18 +240,19 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         order = np.argsort(value, kind="stable")
         value, text = value[order], text[order]
         once = np.append(True, (value[1:] != value[:-1]) | (text[1:] != text[:-1]))
-        value, times = np.unique(value[once], return_counts=True)
-        times = np.minimum(times, 255).astype(np.uint8)
+        alone = np.unique(value[once], return_counts=True)[1] == 1
+        value, times = np.unique(value, return_counts=True)
+        times = np.where(alone, 1, times).astype(np.uint32)  # what one text alone repeats is not shared
         return pa.Table.from_pylist([{"part": part, "block": table["block"][0].as_py(), "hashes": value[at].tobytes(), "times": times[at].tobytes()}
                                      for part, at in _parts(value, parts)], _HASHES)
 
     def meet(table: pa.Table) -> pa.Table:
         sent = [np.frombuffer(v, np.int64) for v in table["hashes"].to_pylist()]
         _, at = np.unique(np.concatenate(sent), return_inverse=True)
-        texts_with = np.bincount(at, np.frombuffer(b"".join(table["times"].to_pylist()), np.uint8))[at]
+        uses = np.bincount(at, np.frombuffer(b"".join(table["times"].to_pylist()), np.uint32))[at]
         cuts = np.cumsum([len(v) for v in sent])[:-1]
         return pa.Table.from_pylist([{"block": block, "hashes": v[n > 1].tobytes(), "crowded": v[n >= _CROWD].tobytes()}
-                                     for block, v, n in zip(table["block"].to_pylist(), sent, np.split(texts_with, cuts)) if (n > 1).any()], _SHARED)
+                                     for block, v, n in zip(table["block"].to_pylist(), sent, np.split(uses, cuts)) if (n > 1).any()], _SHARED)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table) or not len(answers):
