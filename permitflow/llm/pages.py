@@ -23,9 +23,12 @@ from permitflow.llm.trees import BoostedTrees
 
 # What is never text: comments, scripts, styles, form controls and page heads. Where the end tag is
 # missing, the first line's elements run to the end of the page, as in browsers; of others only the tag goes.
+# A form around the page's heading or article is a wrapper, not a form to fill in, and only its tags go too.
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|title|iframe|textarea)\b.*?(?:</\1\s*>|$)"
                      r"|<(noscript|template|svg|object)\b.*?</\2\s*>"
-                     r"|<(head|select|button|form)\b(?:[^<]++|<(?!/?\3\b))*+</\3\s*>", re.I | re.S)
+                     r"|<(head|select|button)\b(?:[^<]++|<(?!/?\3\b))*+</\3\s*>"
+                     r"|<form\b(?:[^<]++|<(?!/?form\b|(?:article|main|h1)\b))*+</form\s*>", re.I | re.S)
+_NESTED = [(re.compile(rf"</{tag}\s*>", re.I), re.compile(rf"<{tag}\b", re.I)) for tag in ("noscript", "template", "svg", "object")]
 _TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?][^>]*>?")
 _NAME = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _BLOCKS = ("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption blockquote pre "
@@ -40,6 +43,17 @@ _DENSE = 12
 _BENEFIT = 1.0  # log odds added to every element: losing text is worse than keeping a stray block
 _OWN = slice(_DENSE + len(_LISTED), _DENSE + len(_LISTED) + len(NAMES))
 _AROUND = slice(_OWN.stop, _OWN.stop + len(NAMES))
+_LANDMARK = slice(_DENSE, _DENSE + _LISTED.index("main") + 1)
+_WITHIN = slice(_AROUND.stop, _AROUND.stop + _LANDMARK.stop - _LANDMARK.start)
+
+
+def _visible(html: str) -> str:
+    """The page without what is never text, in time proportional to its length."""
+    for end, start in _NESTED:
+        # After the last end tag no start tag has an end to look for.
+        last = max((m.end() for m in end.finditer(html)), default=0)
+        html = html[:last] + start.sub("<x", html[last:])
+    return _HIDDEN.sub(" ", html)
 
 
 class Page:
@@ -49,7 +63,7 @@ class Page:
         self.tags, self.parents, self.names, self.keep = ["html"], [-1], [""], [True]
         self.text: list[tuple[int, int, str]] = []
         self.links = [0]
-        html = _HIDDEN.sub(" ", html)
+        html = _visible(html)
         stack, at, link, run = [0], 0, False, 0
         for tag in _TAG.finditer(html):
             if tag.start() > at:
@@ -90,7 +104,7 @@ class Page:
                 return
 
     def features(self) -> np.ndarray:
-        """A row per element: density, links, place among siblings, tag, and the roles its name and those around it suggest."""
+        """A row per element: density, links, place among siblings, tag, and the roles that its name and the names and tags around it suggest."""
         n = len(self.tags)
         chars, links, size, depth, place, brothers = [0] * n, list(self.links), [1] * n, [0] * n, [0] * n, [0] * n
         for element, _, text in self.text:
@@ -105,7 +119,7 @@ class Page:
             chars[up] += chars[k]
             links[up] += links[k]
             size[up] += size[k]
-        x = np.zeros((n, _AROUND.stop), np.float32)
+        x = np.zeros((n, _WITHIN.stop), np.float32)
         up = np.maximum(self.parents, 0)
         c, s, among, at = np.array(chars), np.array(size), np.array(brothers)[up], np.array(place)
         tags = np.array([_TAG_NUMBER[t] for t in self.tags])
@@ -118,6 +132,7 @@ class Page:
                     x[k, _OWN.start + _ROLES[word]] = 1
         for k in range(1, n):
             x[k, _AROUND] = np.maximum(x[up[k], _AROUND], x[up[k], _OWN])
+            x[k, _WITHIN] = np.maximum(x[up[k], _WITHIN], x[up[k], _LANDMARK])
         return x
 
     def choose(self, odds: np.ndarray) -> list[bool]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 
 from permitflow.llm.layouts import example_page
@@ -42,3 +44,24 @@ def test_missing_end_tags_hide_no_text():
         assert read(f"<{tag} class=x>{story}") == "The story.\nIts end.", tag
         assert read(f"<{tag}>hidden <b>too</b></{tag}>{story}") == "The story.\nIts end.", tag
     assert read(f"<button>{story}<button>Buy</button>") == "The story.\nIts end."
+
+
+def test_a_form_around_the_page_is_no_form_to_fill_in():
+    read = lambda html: (page := Page(html)).main_text([True] * len(page.tags))
+    assert read("<form action=/><h1>Title</h1><p>Story.</p><select><option>Pick</select></form>") == "Title\nStory."
+    assert read("<p>Story.</p><form><label>Name</label><p>Your mail</p></form>") == "Story."
+
+
+def test_short_articles_are_kept_whole(spark):
+    html = "<body><nav><a href=/>Home</a></nav><article><h1>A short note</h1><p>One line.</p></article><aside><p>Read this too.</p></aside><footer><p>Legal</p></footer>"
+    got = extract_text(spark.createDataFrame([(1, html)], "page_id long, html string")).first()
+    assert got.text == "A short note\nOne line."
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    def seconds(count):
+        html = "<svg></svg>" + "<svg><object><template><noscript>" * count + "<p>Story."
+        start = time.process_time()
+        Page(html)
+        return time.process_time() - start
+    assert seconds(40_000) < 12 * max(seconds(10_000), 0.02)
