@@ -1,10 +1,11 @@
-"""Toxicity from character n-grams.
-
-Every n-gram of a word has a weight, and the weights are averaged over the whole
-text, so both a few insults and a tone spread thinly over a long text count, in
-any language, and a misspelt word scores like the words it shares n-grams with.
-With two classes, averaged vectors under a linear softmax come to just that: a
-vector only ever acts through one number, what it adds to the log odds.
+"""Toxicity from subword vectors averaged over the text.
+
+Every character n-gram of a word has a vector. A text is the average of the
+vectors of all its n-grams, and a linear softmax turns that average into the
+chance that the text is toxic. Vectors and softmax are trained together, so a
+misspelling never seen before scores like the words it shares n-grams with.
+Averaging over the whole text lets a tone spread thinly over it count as well
+as a few insults, in any language.
 """
 
 from __future__ import annotations
@@ -20,7 +21,11 @@ _BUCKETS = 1 << 17
 _GRAMS = (3, 4, 5, 6)
 _SMOOTH = 20  # words added to every text's length, so that one word says little about a very short text
 _SURE = 6.0  # standard errors by which an n-gram must be commoner in toxic texts to get a weight
-_RIDGE = 10.0
+_KEPT = 0.5  # part of its n-grams that a misspelt word keeps
+_WIDTH = 8  # numbers in a vector
+_STEPS = 200
+_RATE = 0.02
+_DECAY = 0.01
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +60,13 @@ def _shares(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    weight: np.ndarray  # what an n-gram adds to the log odds if it occurs once per word
+    """Vectors and softmax in the form that scores fastest.
+
+    Averages and the layer above them are linear, so each vector can pass
+    through the layer once, ahead of all texts.
+    """
+
+    weight: np.ndarray  # what an n-gram's vector adds to the log odds if it occurs once per word
     offset: float
 
     def __call__(self, texts: list[bytes]) -> np.ndarray:
@@ -69,18 +80,47 @@ class ToxicityModel:
         return sigmoid(np.add.reduceat(total, starts[:-1]) / _lengths(data, starts) + self.offset)
 
 
+def train(shares: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors, softmax weights and softmax offsets that best tell the labels (0 or 1) apart.
+
+    ``shares`` has a row per text and a column per n-gram. All three are
+    trained together by Adam steps over all rows, with weight decay on the
+    first two; the fixed seed makes reruns agree.
+    """
+    rng = np.random.default_rng(0)
+    rows, grams = shares.shape
+    wanted = np.stack([labels == 0, labels == 1], 1).astype(float)
+    params = [rng.normal(0, 0.01, (grams, _WIDTH)) / np.sqrt(grams + 1), rng.normal(0, 1, (_WIDTH, 2)) / np.sqrt(_WIDTH),
+              np.log((wanted.sum(0) + 1) / (rows + 2))]
+    means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
+    for step in range(1, _STEPS + 1):
+        vectors, layer, offsets = params
+        average = shares @ vectors
+        odds = average @ layer + offsets
+        chance = np.exp(odds - odds.max(1, keepdims=True))
+        error = (chance / chance.sum(1, keepdims=True) - wanted) / rows
+        slopes = [shares.T @ (error @ layer.T) + _DECAY * vectors, average.T @ error + _DECAY * layer, error.sum(0)]
+        rate = _RATE * min(1.0, 2 - 2 * step / (_STEPS + 1))
+        for param, slope, mean, square in zip(params, slopes, means, squares):
+            mean += 0.1 * (slope - mean)
+            square += 0.001 * (slope**2 - square)
+            param -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+    return tuple(params)
+
+
 def fit(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
-    """Fit the weights on labelled texts (1: toxic).
+    """Train on labelled texts (1: toxic).
 
-    Only n-grams that are commoner in toxic texts by more than chance get one;
-    a ridge-penalised logistic regression, solved by Newton steps, sets them.
+    N-grams that are not commoner in toxic texts by more than chance keep a
+    zero vector; they would only teach the names and topics of the sample.
+    Every toxic text is shown twice, the second time as if its words were misspelt.
     """
     weight = np.zeros(_BUCKETS)
     if not len(texts):
         return ToxicityModel(weight, 0.0)
+    shares = [_shares(text) for text in texts]
     sums, squares = np.zeros((2, _BUCKETS)), np.zeros(_BUCKETS)
-    for text, own in zip(texts, labels.astype(int)):
-        found, share = _shares(text)
+    for (found, share), own in zip(shares, labels.astype(int)):
         sums[own, found] += share
         squares[found] += share**2
     sizes = np.maximum([(labels == 0).sum(), (labels == 1).sum()], 1)
@@ -89,19 +129,11 @@ def fit(texts: list[bytes], labels: np.ndarray) -> ToxicityModel:
     used = np.flatnonzero(toxic - clean > _SURE * np.sqrt(np.maximum(spread, 0) * (1 / sizes).sum() + 1e-12))
     column = np.full(_BUCKETS, -1)
     column[used] = np.arange(len(used))
-    x = np.zeros((len(texts), len(used) + 1))
-    for row, text in zip(x, texts):
-        found, share = _shares(text)
+    x = np.zeros((len(texts), len(used)))
+    for row, (found, share) in zip(x, shares):
         row[column[found[column[found] >= 0]]] = share[column[found] >= 0]
-    middle, scale = x[:, :-1].mean(0), x[:, :-1].std(0) + 1e-9
-    x[:, :-1] = (x[:, :-1] - middle) / scale
-    x[:, -1] = 1
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        p = sigmoid(x @ w)
-        step = np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + _RIDGE * np.eye(len(w)), x.T @ (labels - p) - _RIDGE * w)
-        w += step
-        if np.abs(step).max() < 1e-6:
-            break
-    weight[used] = w[:-1] / scale
-    return ToxicityModel(weight, float(w[-1] - middle @ weight[used]))
+    middle, scale = x.mean(0), x.std(0) + 1e-9
+    misspelt = x[labels == 1] * _KEPT
+    vectors, layer, offsets = train((np.concatenate([x, misspelt]) - middle) / scale, np.append(labels, np.ones(len(misspelt))))
+    weight[used] = vectors @ (layer[:, 1] - layer[:, 0]) / scale
+    return ToxicityModel(weight, float(offsets[1] - offsets[0] - middle @ weight[used]))

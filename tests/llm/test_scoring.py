@@ -54,3 +54,40 @@ def test_toxic_tone_spread_over_a_text():
     model = toxicity.fit([marked(0.03 if toxic else 0.003) for toxic in labels], labels.astype(float))
     assert np.mean(model([marked(0.03) for _ in range(100)]) >= 0.5) > 0.95
     assert np.mean(model([marked(0.003) for _ in range(100)]) < 0.5) > 0.95
+
+
+def test_unseen_misspellings_of_toxic_words():
+    rng = np.random.default_rng(6)
+    letters = list("abdegilmnorstu")
+    # Made-up words throughout, the insults too.
+    make = lambda n, size: ["".join(rng.choice(letters, size)) for _ in range(n)]
+    plain, insults = make(3000, 7), make(12, 10)
+
+    def misspelt(word):
+        at = rng.integers(1, len(word) - 1)
+        return word[:at] + rng.choice(["", "*", "x", word[at] * 2]) + word[at + 1:]
+
+    def text(bad):
+        words = [*rng.choice(plain, 100 - len(bad)), *bad]
+        return " ".join(rng.permutation(words)).encode()
+
+    labels = np.arange(800) % 4 == 0
+    model = toxicity.fit([text(rng.choice(insults, 4) if toxic else []) for toxic in labels], labels.astype(float))
+    assert np.mean(model([text([misspelt(w) for w in rng.choice(insults, 4)]) for _ in range(200)]) >= 0.5) > 0.9
+    assert np.mean(model([text([]) for _ in range(200)]) < 0.5) > 0.97
+
+
+def test_vectors_and_softmax_match_a_plain_average():
+    texts = [b"grulm tide", b"tide lamp", b"Grulmer lamp", b"stone tide lamp"] * 50
+    labels = np.array([1.0, 0.0, 1.0, 0.0] * 50)
+    rng = np.random.default_rng(7)
+    shares = rng.random((40, 5))
+    vectors, layer, offsets = toxicity.train(shares, (shares[:, 0] > 0.5).astype(float))
+    assert vectors.shape == (5, layer.shape[0]) and layer.shape[1] == len(offsets) == 2
+    model = toxicity.fit(texts, labels)
+    words = b"a grulm in a tide".split()
+    grams = [(b" " + w + b" ")[k:k + n] for w in words for n in (3, 4, 5, 6) for k in range(len(w) + 3 - n)]
+    data = lambda gram: np.frombuffer(gram, np.uint8)
+    bucket = lambda gram: next(b[0] for n, (b, _) in zip((3, 4, 5, 6), toxicity._grams(data(gram + b" " * 6))) if n == len(gram))
+    odds = sum(model.weight[bucket(g)] for g in grams) / (len(words) + toxicity._SMOOTH) + model.offset
+    assert model([b" ".join(words)])[0] == pytest.approx(1 / (1 + np.exp(-odds)))
