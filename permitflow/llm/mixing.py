@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from permitflow.session import materialize
 
 _CELLS = 256
+_TASK_ROWS = 100_000  # about how many cells one task rounds together
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (1, 2, 3), most: int = 3) -> dict[str | None, float]:
@@ -91,7 +92,8 @@ def mix(docs: DataFrame, size: str, source_col: str = "source", id_col: str = "d
     as 0 and get no copies. Rates are rounded from the largest documents down,
     each cell making up for what the cells before it took too much or too
     little, so a source's total ends within about half of its smallest document
-    of the target. Which documents of equal size get the extra copy follows a
+    of the target. Sources of many cells are rounded in parts, each holding
+    documents of all sizes and ending as near to its own share. Which documents of equal size get the extra copy follows a
     hash of their id, so reruns agree; repeated rows each keep their row.
 
     Sources are named collections: one row per source is held on the driver.
@@ -101,14 +103,16 @@ def mix(docs: DataFrame, size: str, source_col: str = "source", id_col: str = "d
                                     F.col(source_col).alias("source"), F.pmod(salt, F.lit(_CELLS)).cast("int").alias("cell")))
     spark = docs.sparkSession
     cells = materialize(sized.groupBy("source", "size", "cell").agg(F.count("*").alias("n")))
-    sizes = {r["source"]: r["total"] for r in cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("total")).collect()}
+    totals = cells.groupBy("source").agg(F.sum(F.col("n") * F.col("size")).alias("total"), F.count("*").alias("cells")).collect()
+    sizes = {r["source"]: r["total"] for r in totals}
+    parts = {r["source"]: min(math.ceil(r["cells"] / _TASK_ROWS), _CELLS) for r in totals}
     targets = source_targets(sizes, weights, most)
     tilts = balance(cells, targets, most)
     facts = F.broadcast(spark.createDataFrame(
-        [Row(of=s, source_size=sizes[s], target=targets[s], tilt=tilts.get(s, 0.0)) for s in sizes],
-        "of string, source_size long, target double, tilt double"))
+        [Row(of=s, source_size=sizes[s], target=targets[s], tilt=tilts.get(s, 0.0), parts=parts[s]) for s in sizes],
+        "of string, source_size long, target double, tilt double, parts int"))
     rate = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(most)))
-    rated = cells.join(facts, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate)
+    rated = cells.join(facts, F.col("source").eqNullSafe(F.col("of"))).withColumn("rate", rate).withColumn("part", F.col("cell") % F.col("parts"))
 
     def round_down_the_sizes(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "cell"], ascending=[False, True], kind="stable")
@@ -120,7 +124,7 @@ def mix(docs: DataFrame, size: str, source_col: str = "source", id_col: str = "d
             copies.append(take)
         return rows.assign(copies=copies)[["source", "size", "cell", "source_size", "target", "rate", "n", "copies"]]
 
-    rounded = rated.drop("of", "tilt").groupBy("source").applyInPandas(
+    rounded = rated.drop("of", "tilt", "parts").groupBy("source", "part").applyInPandas(
         round_down_the_sizes, "source string, size long, cell int, source_size long, target double, rate double, n long, copies long")
     in_cell = Window.partitionBy("source", "size", "cell").orderBy(F.xxhash64(F.col("id").cast("string"), F.lit(1)), "id")
     ranked = sized.withColumn("rank", F.row_number().over(in_cell)).alias("d")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
 
+from permitflow.llm import mixing
 from permitflow.llm.mixing import mix, source_targets
 
 
@@ -39,5 +41,38 @@ def test_mix_meets_targets(spark):
     assert sorted(map(str, mix(frame.repartition(5), "words").collect())) == sorted(map(str, got))
 
 
+def test_large_sources_are_rounded_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_TASK_ROWS", 300)
+    pick = random.Random(8)
+    docs = [(i, "hot" if i % 3 else "b", pick.randrange(1, 900)) for i in range(6000)]
+    frame = spark.createDataFrame(docs, "doc_id long, source string, words long")
+    got = mix(frame, "words").collect()
+    assert len(got) == len(docs)
+    for source in ("hot", "b"):
+        rows = [r for r in got if r.source == source]
+        assert sum(r["size"] * r.copies for r in rows) == pytest.approx(rows[0].target, rel=1e-3)
+
+
+def test_rates_are_the_least_change_that_meets_the_target(spark):
+    """Against a plain search: rates minimise relative entropy, so no shift of words between two documents lowers it."""
+    sizes = [3, 10, 25, 60, 60, 200]
+    docs = [(i, "a", s) for i, s in enumerate(sizes)] + [(100, "b", 400)]
+    rows = {r.id: r for r in mix(spark.createDataFrame(docs, "doc_id long, source string, words long"), "words").collect()}
+    target = rows[0].target
+    low, high = -1.0, 1.0
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(s * min(math.exp(middle * s), 3) for s in sizes) < target else (low, middle)
+    assert [rows[i].rate for i in range(len(sizes))] == pytest.approx([min(math.exp(low * s), 3) for s in sizes], rel=1e-4)
+    cost = lambda rates: sum(r * math.log(r) - r + 1 for r in rates)
+    best = [rows[i].rate for i in range(len(sizes))]
+    for i in range(len(sizes)):
+        for j in range(len(sizes)):
+            moved = list(best)
+            moved[i] += 1e-3 / sizes[i]
+            moved[j] -= 1e-3 / sizes[j]
+            assert max(moved) > 3 or cost(moved) >= cost(best) - 1e-6
+
+
 def test_empty_table(spark):
     assert mix(spark.createDataFrame([], "doc_id long, source string, words long"), "words").count() == 0
