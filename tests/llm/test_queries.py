@@ -127,3 +127,19 @@ def test_source_mix(spark, tables):
         assert got[i].source_size == size[source] and got[i].target == pytest.approx(target[source])
     longest = max(r.size for r in got.values())
     assert all(abs(taken[s] - target[s]) <= longest for s in target)
+
+
+@pytest.mark.parametrize("job, parts, part", [(queries.document_quality, 3, 1), (queries.document_toxicity, 5, 0)])
+def test_scores_never_use_held_out_labels(spark, tables, tmp_path, job, parts, part):
+    root, docs, _ = tables
+    held = {i: zlib.crc32(str(i).encode()) % parts == part for i, _, _ in docs}
+    results = []
+    for name, flip in (("as_is", 0), ("flipped", 1)):
+        folder = str(tmp_path / name)
+        spark.read.parquet(f"{root}/documents.parquet").write.parquet(f"{folder}/documents.parquet")
+        labels = [(i, i % 2 ^ (flip & held[i]), i % 2 ^ (flip & held[i])) for i in held]
+        spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+        results.append(rows(job(spark, folder), "doc_id", "held_out", "score", "predicted"))
+    assert results[0] == results[1]
+    assert [(i, h, p) for i, h, _, p in results[0]] == [(i, held[i], int(s >= 0.5)) for i, _, s, _ in results[0]]
+    assert len(results[0]) == len(docs) and all(0 <= s <= 1 for _, _, s, _ in results[0])
