@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_GRAM = 16
+_GRAM = 24  # shorter strings recur by chance, and the more so the more texts there are
+_HASH_BYTES = 6
 _SLICE = 1 << 20
 _LOAD = 4 << 20
 _CROWD = 20_000  # stretches with one hash from which its windows are told apart by further hashes
@@ -33,14 +34,15 @@ _RUNS = pa.schema([("block", pa.int64()), ("runs", pa.binary())])
 
 
 def window_hashes(text: bytes, length: int, seed: int = 0) -> np.ndarray:
-    """For every window of ``length`` bytes the smallest hash of a 16-byte string in it."""
+    """For every window of ``length`` bytes the smallest hash of a 24-byte string in it."""
     if len(text) < length:
         return np.zeros(0, np.int64)
     code, power = np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
     size = 1
-    while size < _GRAM:
+    while size * 2 <= _GRAM:
         code = code[:-size] * power + code[size:]
         power, size = power * power, 2 * size
+    code = code[:size - _GRAM] * power + code[_GRAM - size:]
     code ^= np.uint64(seed)
     code = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     code ^= code >> np.uint64(32)
@@ -49,7 +51,18 @@ def window_hashes(text: bytes, length: int, seed: int = 0) -> np.ndarray:
         code = np.minimum(code[:-size], code[size:])
         size *= 2
     rest = width - size
-    return (np.minimum(code[:len(code) - rest], code[rest:]) if rest else code).view(np.int64)
+    code = np.minimum(code[:len(code) - rest], code[rest:]) if rest else code
+    return (code & np.uint64((1 << 8 * _HASH_BYTES) - 1)).view(np.int64)
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    return hashes.view(np.uint8).reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    hashes = np.zeros((len(data) // _HASH_BYTES, 8), np.uint8)
+    hashes[:, :_HASH_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, _HASH_BYTES)
+    return hashes.view(np.int64).ravel()
 
 
 def stretches(data: bytes, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -86,9 +99,18 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     after = change[np.searchsorted(change, np.arange(n))]
     rises = np.append(value[after] < value[after + 1], True)
     seeds = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
-    words = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(depth + 8, np.uint8)]), 8)
-    keys = [words[seeds + k].copy().view(">u8").ravel() for k in range(0, depth, 8)]
-    seeds = seeds[np.lexsort([-seeds, *keys[::-1]])]
+    words = np.ndarray(n + depth, ">u8", np.concatenate([data, np.zeros(depth + 8, np.uint8)]), strides=(1,))
+    seeds = seeds[::-1].copy()  # of equal ones the later comes first
+    tied, group = np.arange(len(seeds)), np.zeros(len(seeds), np.int64)
+    for k in range(0, depth, 8):
+        word = words[seeds[tied] + k].astype(np.uint64)
+        by = np.lexsort([word, group]) if k else np.argsort(word, kind="stable")
+        seeds[tied], word, group = seeds[tied[by]], word[by], group[by]
+        new = np.concatenate([[True], (word[1:] != word[:-1]) | (group[1:] != group[:-1]), [True]])
+        several = ~(new[:-1] & new[1:])
+        tied, group = tied[several], np.cumsum(new[:-1])[several]
+        if not len(tied):
+            break
     by_value = lambda order: np.split(order, np.searchsorted(value[order], np.arange(1, 257)))
 
     def induce(given: list[np.ndarray], rising: bool) -> list[np.ndarray]:
@@ -117,23 +139,32 @@ def suffix_order(data: np.ndarray, depth: int) -> np.ndarray:
     return np.concatenate([part for f, r in zip(falling, rising) for part in (f, r[::-1])])
 
 
-def window_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For every window of every piece the smallest owner of a piece that has it."""
+def window_owners(pieces: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of every piece the smallest owner of a piece that has it.
+
+    Given as runs of windows with the same one: piece, first window, end and owner.
+    """
     data = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
     ends = np.cumsum(sizes)
     piece = np.repeat(np.arange(len(pieces)), sizes)
+    window = np.arange(len(data)) + length <= ends[piece]
     order = suffix_order(data, length)
-    order = order[order + length <= ends[piece[order]]]
-    words = np.lib.stride_tricks.sliding_window_view(data, 8)
-    same = np.ones(len(order) - 1, bool)
-    for k in [*range(0, length - 8, 8), length - 8]:
-        word = words[order + k].copy().view(np.uint64).ravel()
-        same &= word[1:] == word[:-1]
-    groups = np.flatnonzero(np.concatenate([[True], ~same]))
+    order = order[window[order]]
+    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    same = np.arange(1, len(order))
+    for k in [length - 8, *range(0, length - 8, 8)]:  # neighbours mostly differ at the end
+        same = same[words[order[same] + k] == words[order[same - 1] + k]]
+    new = np.ones(len(order), bool)
+    new[same] = False
+    groups = np.flatnonzero(new)
     least = np.zeros(len(data), np.int64)
     least[order] = np.repeat(np.minimum.reduceat(owners[piece[order]], groups), np.diff(np.append(groups, len(order))))
-    return [part[:len(part) - length + 1] for part in np.split(least, ends[:-1])]
+    window = np.flatnonzero(window)
+    piece, least = piece[window], least[window]
+    first = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (least[1:] != least[:-1])))
+    place = window - (ends - sizes)[piece]
+    return piece[first], place[first], place[np.append(first[1:], len(window)) - 1] + 1, least[first]
 
 
 def piece_runs(pieces: dict[tuple[int, bytes], int], length: int) -> dict[tuple[int, bytes], list[tuple[int, int, int]]]:
@@ -146,9 +177,8 @@ def piece_runs(pieces: dict[tuple[int, bytes], int], length: int) -> dict[tuple[
 
     def settle() -> None:
         owners = np.array([pieces[key] for key in load])
-        for key, least in zip(load, window_owners([piece for _, piece in load], owners, length)):
-            first = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
-            runs[key] = list(zip(first.tolist(), [*first[1:].tolist(), len(least)], least[first].tolist()))
+        for at, first, end, own in zip(*(part.tolist() for part in window_owners([piece for _, piece in load], owners, length))):
+            runs.setdefault(load[at], []).append((first, end, own))
         load.clear()
 
     keys, size, at = sorted(pieces), 0, 0
@@ -187,8 +217,8 @@ def _different(table: pa.Table) -> tuple[dict[bytes, int], bytes, np.ndarray]:
     return least, b"".join(least), np.cumsum([len(text) for text in least])
 
 
-def _joined(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(v for v in column.to_pylist() if v), np.int64)
+def _joined(column: pa.ChunkedArray) -> bytes:
+    return b"".join(v for v in column.to_pylist() if v)
 
 
 def _earlier(table: pa.Table) -> dict[bytes, int]:
@@ -243,15 +273,15 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         alone = np.unique(value[once], return_counts=True)[1] == 1
         value, times = np.unique(value, return_counts=True)
         times = np.where(alone, 1, times).astype(np.uint32)  # what one text alone repeats is not shared
-        return pa.Table.from_pylist([{"part": part, "block": table["block"][0].as_py(), "hashes": value[at].tobytes(), "times": times[at].tobytes()}
+        return pa.Table.from_pylist([{"part": part, "block": table["block"][0].as_py(), "hashes": _packed(value[at]), "times": times[at].tobytes()}
                                      for part, at in _parts(value, parts)], _HASHES)
 
     def meet(table: pa.Table) -> pa.Table:
-        sent = [np.frombuffer(v, np.int64) for v in table["hashes"].to_pylist()]
+        sent = [_unpacked(v) for v in table["hashes"].to_pylist()]
         _, at = np.unique(np.concatenate(sent), return_inverse=True)
         uses = np.bincount(at, np.frombuffer(b"".join(table["times"].to_pylist()), np.uint32))[at]
         cuts = np.cumsum([len(v) for v in sent])[:-1]
-        return pa.Table.from_pylist([{"block": block, "hashes": v[n > 1].tobytes(), "crowded": v[n >= _CROWD].tobytes()}
+        return pa.Table.from_pylist([{"block": block, "hashes": _packed(v[n > 1]), "crowded": _packed(v[n >= _CROWD])}
                                      for block, v, n in zip(table["block"].to_pylist(), sent, np.split(uses, cuts)) if (n > 1).any()], _SHARED)
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
@@ -266,7 +296,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         sizes = (ends - starts)[kept]
         shift = starts[kept] - (np.cumsum(sizes) - sizes)
         own_ends = np.cumsum(sizes)
-        found = block_pieces(b"".join(data[starts[k]:ends[k]] for k in kept), own_ends, _joined(answers["hashes"]), _joined(answers["crowded"]), length)
+        found = block_pieces(b"".join(data[starts[k]:ends[k]] for k in kept), own_ends, _unpacked(_joined(answers["hashes"])), _unpacked(_joined(answers["crowded"])), length)
         if not found:
             return _PIECES.empty_table()
         keys, counts = list(found), np.array([len(p) for p in found.values()])
@@ -305,7 +335,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         least, data, ends = _different(table)
         earlier = _earlier(answers)
         owners = np.array(list(least.values()))
-        start, end, own = _joined(answers["runs"]).reshape(-1, 3).T
+        start, end, own = np.frombuffer(_joined(answers["runs"]), np.int64).reshape(-1, 3).T
         repeated = own < owners[np.searchsorted(ends, start, "right")]
         depth = np.bincount(start[repeated], minlength=len(data) + 1) - np.bincount(end[repeated] + length - 1, minlength=len(data) + 1)
         gone = np.cumsum(depth)[:-1] > 0

@@ -82,3 +82,10 @@ def test_small_blocks_and_crowded_hashes_give_the_same(spark, monkeypatch):
     assert sorted(small) == sorted(got)
     monkeypatch.setattr(repeats, "_CROWD", 2)
     assert sorted(remove_repeats(few, block_bytes=4000).collect()) == sorted(got)
+
+
+def test_short_common_words_do_not_make_texts_meet():
+    make = lambda seed: hashlib.sha256(seed.encode()).hexdigest().encode()
+    common = b"of the United States"
+    texts = [b"".join(make(f"{i} {k}")[:30] + common for k in range(200)) for i in range(2)]
+    assert not np.intersect1d(*(window_hashes(text, 50) for text in texts)).size
