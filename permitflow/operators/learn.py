@@ -8,18 +8,25 @@
   get a unit class learned from the descriptions the keyword rule labels, with
   the keyword itself taken out, and from outbuildings and repairs, which hold none.
 
+City lines that teach the same are fitted as one line with a weight, and their
+words are read once.
+
 Both train Spark ML pipelines (distributed fitting, no data on the driver)
 and hold out a deterministic hash split for an accuracy check.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import math
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, OneHotEncoder, RegexTokenizer, SQLTransformer, \
-    StringIndexer, VectorAssembler
+from pyspark.ml.feature import Binarizer, ElementwiseProduct, HashingTF, IndexToString, OneHotEncoder, SQLTransformer, \
+    StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,21 +35,25 @@ from permitflow.operators.clean import with_line_fields
 from permitflow.operators.county import COUNTY_CORE, NEW_CONSTRUCTION, nullify_tokens
 from permitflow.operators.regions import dwelling_class
 from permitflow.functions.text import keyword_units, unit_keyword
+from permitflow.session import materialize
 
 CLASS_DWELLINGS = {"none": 0, "single": 1, "duplex": 2}
 
 
+def is_held_out(key: str, percent: int = 20) -> Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(100)) < percent
+
+
 def held_out(df: DataFrame, key: str, percent: int = 20) -> tuple[DataFrame, DataFrame]:
     """Deterministic train/test split on a hash of ``key``."""
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(100))
-    return df.where(bucket >= percent), df.where(bucket < percent)
+    return df.where(~is_held_out(key, percent)), df.where(is_held_out(key, percent))
 
 
 def _text_features(input_col: str, prefix: str, buckets: int) -> list:
     return [
-        RegexTokenizer(inputCol=input_col, outputCol=f"{prefix}_tok", pattern="[^a-z0-9]+", toLowercase=True),
-        NGram(n=2, inputCol=f"{prefix}_tok", outputCol=f"{prefix}_bi"),
-        SQLTransformer(statement=f"SELECT *, concat({prefix}_tok, {prefix}_bi) AS {prefix}_terms FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, filter(split(lower({input_col}), '[^a-z0-9]+'), t -> t != '') AS {prefix}_tok FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, concat({prefix}_tok, transform(slice({prefix}_tok, 2, size({prefix}_tok)), "
+                                 f"(t, i) -> concat({prefix}_tok[i], ' ', t))) AS {prefix}_terms FROM __THIS__"),
         HashingTF(inputCol=f"{prefix}_terms", outputCol=f"{prefix}_tf", numFeatures=buckets),
     ]
 
@@ -68,22 +79,43 @@ def _fit(pipeline: Pipeline, train: DataFrame):
     return labels, pipeline.fit(labels.transform(train))
 
 
-def dwellings_pipeline(buckets: int = 1 << 12) -> Pipeline:
+def weighted_lines(data: DataFrame) -> DataFrame:
+    """The different lines with a known count; ``weight`` says how many rows are alike."""
+    return (data.where(~F.col("to_predict"))
+            .groupBy("code_name", "construction", "description", "label_class", "units", is_held_out("permit_number").alias("held_out"))
+            .agg(F.count(F.lit(1)).alias("weight")))
+
+
+def _indexer(rows: DataFrame, column: str, output: str, invalid: str = "keep") -> StringIndexerModel:
+    """Numbers the values of a column of weighted rows, the commonest first."""
+    values = rows.groupBy(column).agg(F.sum("weight").alias("n")).orderBy(F.desc("n"), column).collect()
+    return StringIndexerModel.from_labels([v[0] for v in values], inputCol=column, outputCol=output, handleInvalid=invalid)
+
+
+def _rarity(rows: DataFrame, terms: str, output: str, least: int = 2) -> ElementwiseProduct:
+    """Inverse document frequency over weighted rows; terms of fewer than ``least`` rows count nothing."""
+    present = Binarizer(inputCol=terms, outputCol="present").transform(rows)
+    total, having = present.select(F.sum("weight"), Summarizer.normL1(F.col("present"), F.col("weight").cast("double"))).first()
+    scale = [math.log((total + 1) / (n + 1)) if n >= least else 0.0 for n in having.toArray().tolist()]
+    return ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol=terms, outputCol=output)
+
+
+def dwellings_pipeline(train: DataFrame) -> Pipeline:
+    """Model of the dwelling class for weighted rows with term counts ``desc_tf``."""
     return Pipeline(stages=[
-        StringIndexer(inputCol="code_name", outputCol="code_ix", handleInvalid="keep"),
-        StringIndexer(inputCol="construction", outputCol="cons_ix", handleInvalid="keep"),
+        _indexer(train, "code_name", "code_ix"),
+        _indexer(train, "construction", "cons_ix"),
         OneHotEncoder(inputCols=["code_ix", "cons_ix"], outputCols=["code_vec", "cons_vec"], handleInvalid="keep"),
-        *_text_features("description", "desc", buckets),
-        IDF(inputCol="desc_tf", outputCol="desc_idf", minDocFreq=2),
+        _rarity(train, "desc_tf", "desc_idf"),
         VectorAssembler(inputCols=["code_vec", "cons_vec", "desc_idf"], outputCol="features"),
-        LogisticRegression(maxIter=30, regParam=0.01, family="multinomial"),
+        LogisticRegression(maxIter=30, regParam=0.01, family="multinomial", weightCol="weight"),
     ])
 
 
-def count_error(rows: DataFrame, guess: Column) -> float:
-    """Mean distance of a guess from the known count; not a number without rows."""
-    error = rows.select(F.avg(F.abs(F.col("units") - guess))).first()[0]
-    return float("nan") if error is None else float(error)
+def _mean(value: Column, where: Column | bool = True) -> Column:
+    """Mean over the weighted rows that meet a condition; null without any."""
+    where = F.lit(where) if isinstance(where, bool) else where
+    return F.sum(F.when(where, value * F.col("weight"))) / F.sum(F.when(where, F.col("weight")))
 
 
 def predict_missing_dwellings(lines: DataFrame) -> tuple[DataFrame, dict[str, float]]:
@@ -92,26 +124,31 @@ def predict_missing_dwellings(lines: DataFrame) -> tuple[DataFrame, dict[str, fl
     ``accuracy`` of the class, and for buildings of three or more the mean
     ``count_error`` next to ``median_error``, that of always guessing the median."""
     data = city_training_lines(lines)
-    train, test = held_out(data.where(~F.col("to_predict")), "permit_number")
-    labels, model = _fit(dwellings_pipeline(), train)
+    terms = PipelineModel(stages=_text_features("description", "desc", 1 << 12))
+    known = materialize(terms.transform(weighted_lines(data)).drop("description", "desc_tok", "desc_terms"))
+    train, test = known.where(~F.col("held_out")), known.where("held_out")
+    labels = _indexer(train, "label_class", "label", "skip")
+    model = dwellings_pipeline(train).fit(labels.transform(train))
     tested = model.transform(labels.transform(test))
-    accuracy = tested.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
 
     several = F.col("label_class") == "multi"
-    large = model.transform(train.where(several)).select("features", F.log("units").alias("log_units"))
+    large = PipelineModel(model.stages[:-1]).transform(train.where(several)).select("features", "weight", F.log("units").alias("log_units"))
+    most = large.agg(F.max("log_units")).first()[0]
     count, median = F.lit(3.0), 3.0
-    if not large.isEmpty():
+    if most is not None:
         # Counts spread over orders of magnitude, so their logarithm is fitted.
-        sizes = LinearRegression(labelCol="log_units", predictionCol="log_count", regParam=0.1).fit(large)
-        median = train.where(several).select(F.percentile_approx("units", 0.5)).first()[0]
-        tested, count = sizes.transform(tested), F.exp(F.least(F.col("log_count"), F.lit(float(large.agg(F.max("log_units")).first()[0]))))
+        sizes = LinearRegression(labelCol="log_units", predictionCol="log_count", regParam=0.1, weightCol="weight").fit(large)
+        each = train.where(several).select(F.explode(F.array_repeat("units", F.col("weight").cast("int"))).alias("units"))
+        median = each.select(F.percentile_approx("units", 0.5)).first()[0]
+        tested, count = sizes.transform(tested), F.exp(F.least(F.col("log_count"), F.lit(float(most))))
     count = F.greatest(F.round(count), F.lit(3)).cast("int")
-    quality = {"accuracy": float("nan") if accuracy is None else float(accuracy),
-               "count_error": count_error(tested.where(several), count), "median_error": count_error(tested.where(several), F.lit(median))}
+    met = tested.select(_mean((F.col("prediction") == F.col("label")).cast("double")),
+                        *[_mean(F.abs(F.col("units") - guess), several) for guess in (count, F.lit(median))]).first()
+    quality = {k: float("nan") if v is None else float(v) for k, v in zip(("accuracy", "count_error", "median_error"), met)}
 
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_class", labels=list(labels.labels))
-    scored = to_label.transform(model.transform(data.where(F.col("to_predict"))))
-    if not large.isEmpty():
+    scored = to_label.transform(model.transform(terms.transform(data.where(F.col("to_predict")))))
+    if most is not None:
         scored = sizes.transform(scored)
     mapping = F.create_map(*[x for k, v in CLASS_DWELLINGS.items() for x in (F.lit(k), F.lit(v))])
     return scored.select(

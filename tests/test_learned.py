@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from permitflow.operators import learn
 from permitflow.plans import learned
+from permitflow.sources.tables import read_table
 
 
 def test_missing_dwellings_all_get_a_number(spark, sf01):
@@ -23,3 +25,12 @@ def test_outbuildings_are_no_dwellings(spark, sf01):
         if any(word in text for word in ("manufactured home", "townhome", "cabin")):
             assert found == "single", text
     assert rows[0].holdout_accuracy > rows[0].holdout_majority
+
+
+def test_equal_lines_are_fitted_once(spark, sf01):
+    lines = read_table(spark, sf01, "city_permits")
+    once, twice = (learn.weighted_lines(learn.city_training_lines(rows)) for rows in (lines, lines.unionAll(lines)))
+    key = lambda r: tuple(map(str, r[:-1]))
+    weights = {key(r): r.weight for r in once.collect()}
+    assert {key(r): r.weight for r in twice.collect()} == {k: 2 * n for k, n in weights.items()}
+    assert len(weights) < sum(weights.values())
